@@ -1,0 +1,28 @@
+"""Keyed left joins with the semantics of the side-table attachments."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                        right_columns: Sequence[str] | None = None) -> DataFrame:
+    """Left outer equi-join where NULL keys match each other; the right keys are dropped.
+
+    Duplicate right keys multiply left rows, as a plain left join does. Callers
+    that need one match per key collapse the right side first.
+    """
+    keys = list(keys)
+    if not keys:
+        raise ValueError("a join needs at least one key")
+    right_columns = list(right_columns) if right_columns is not None else [
+        c for c in right.columns if c not in keys]
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *right_columns)
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
