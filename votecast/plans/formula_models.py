@@ -17,6 +17,7 @@ from votecast.operators import metrics as M
 from votecast.operators.allocation import award_top_places, expected_votes, top_totals
 from votecast.operators.ensemble import blend_wide, share_weights, weights_as_dict
 from votecast.plans.features import LABEL, regular_season
+from votecast.session import materialize
 from votecast.sources.tables import current_rows, read_table
 
 # Class weights of the stand-in models: a constant for 0 votes, then 1 + a statistic for 1, 2, 3.
@@ -55,29 +56,31 @@ def current_regular_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regular_season(current_rows(read_table(spark, tables_dir, "player_match_stats")))
 
 
-def evaluation_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+def evaluation_probabilities(spark: SparkSession, tables_dir: str, written: bool = True) -> DataFrame:
+    """Stand-in probabilities of 2017 to 2019; written once when metrics read them more than once."""
     rows = current_regular_rows(spark, tables_dir).where(F.col("season").between(*EVALUATION_SEASONS))
-    return formula_probabilities_long(rows, ["season", "match_id", "player_id", LABEL])
+    probs = formula_probabilities_long(rows, ["season", "match_id", "player_id", LABEL])
+    return materialize(probs) if written else probs
 
 
 def formula_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stand-in probabilities of models a, b and c for current home-and-away rows of 2017 to 2019."""
-    return evaluation_probabilities(spark, tables_dir)
+    return evaluation_probabilities(spark, tables_dir, written=False)
 
 
 def accuracy_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of rows whose most probable class is the label, per stand-in model."""
-    return M.accuracy(evaluation_probabilities(spark, tables_dir), ["model"])
+    return M.accuracy(evaluation_probabilities(spark, tables_dir, written=False), ["model"])
 
 
 def macro_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unweighted class mean of recall, per stand-in model."""
-    return M.macro_sensitivity(evaluation_probabilities(spark, tables_dir), ["model"])
+    return M.macro_sensitivity(evaluation_probabilities(spark, tables_dir, written=False), ["model"])
 
 
 def macro_specificity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unweighted class mean of specificity, per stand-in model."""
-    return M.macro_specificity(evaluation_probabilities(spark, tables_dir), ["model"])
+    return M.macro_specificity(evaluation_probabilities(spark, tables_dir, written=False), ["model"])
 
 
 def hand_till_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +90,7 @@ def hand_till_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_hand_till_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hand-Till AUC per stand-in model from bounded-size score histograms."""
-    return M.approx_hand_till_auc(evaluation_probabilities(spark, tables_dir), ["model"])
+    return M.approx_hand_till_auc(evaluation_probabilities(spark, tables_dir, written=False), ["model"])
 
 
 def roc_curve_points(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,3 +52,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def stable_dir(spark: SparkSession, name: str) -> str:
     """A named folder under the shared checkpoint folder, the same in every run."""
     return os.path.join(checkpoint_root(spark), "votecast", name)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where a plan reads the same intermediate result more than once (exact
+    sampling, metric offsets): the expensive lineage runs once, and a lost
+    executor re-reads the written copy instead of recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
