@@ -216,12 +216,14 @@ def roc_curve(df: DataFrame, groups: Sequence[str], label: str = "award_votes",
 
 def all_metrics(df: DataFrame, groups: Sequence[str], label: str = "award_votes") -> DataFrame:
     """Long table of (groups, metric, estimate) for the four metrics."""
-    counts = class_counts(df, groups, label).select(
-        *groups, accuracy_from_counts().alias("accuracy"),
+    keys = list(groups) or ["_all"]
+    d = df if groups else df.withColumn("_all", F.lit(0))
+    counts = class_counts(d, keys, label).select(
+        *keys, accuracy_from_counts().alias("accuracy"),
         sensitivity_from_counts().alias("sensitivity"), specificity_from_counts().alias("specificity"))
-    wide = counts.join(hand_till_auc(df, groups, label), list(groups), "full") if groups else \
-        counts.crossJoin(hand_till_auc(df, groups, label))
-    return wide.unpivot(list(groups), METRIC_NAMES, "metric", "estimate")
+    wide = counts.join(hand_till_auc(d, keys, label), keys, "full")
+    long = wide.unpivot(keys, METRIC_NAMES, "metric", "estimate")
+    return long if groups else long.drop("_all")
 
 
 def summarize_metrics(per_set: DataFrame, groups: Sequence[str]) -> DataFrame:
