@@ -2,6 +2,7 @@
 
 from votecast.functions.constants import FINAL_ROUND_NAMES, MEDIA_VOTE_LEVELS, PERCENTAGE_STATISTICS
 from votecast.plans.audits import COUNT_STATISTICS
+from votecast.plans.features_sql import CURRENT_ROWS
 
 _LEVELS = ", ".join(f"'{v}'" for v in MEDIA_VOTE_LEVELS)
 _FINALS = ", ".join(f"'{v}'" for v in FINAL_ROUND_NAMES)
@@ -46,3 +47,25 @@ SELECT season, match_round, match_home_team, match_away_team, n_rows, total_vote
            bool_or(votes = 3) AS has_3, bool_or(votes = 2) AS has_2, bool_or(votes = 1) AS has_1
     FROM vote_corrections GROUP BY 1, 2, 3, 4)
 WHERE NOT (n_rows = 3 AND n3 = 1 AND n2 = 1 AND n1 = 1)"""
+
+FEED_DELIVERY_QUALITY_SQL = """
+WITH per_key AS (
+    SELECT CAST(year(match_date) AS INTEGER) AS season, match_id, player_id, count(*) AS n,
+           count(DISTINCT ingested_at) AS n_times, max(ingested_at) AS latest, max(match_date) AS match_date
+    FROM player_match_stats GROUP BY 1, 2, 3
+)
+SELECT season, CAST(sum(n) AS BIGINT) AS n_records, count(*) AS n_player_matches,
+       CAST(sum(n - n_times) AS BIGINT) AS n_repeats,
+       count(*) FILTER (WHERE n_times > 1) AS n_corrected,
+       count(*) FILTER (WHERE date_diff('day', match_date, CAST(latest AS DATE)) >= 2) AS n_late
+FROM per_key GROUP BY season"""
+
+IRREGULAR_AWARD_MATCHES_SQL = f"""WITH {CURRENT_ROWS}
+SELECT season, match_id, n_rows, total_votes, n_voted, has_3, has_2, has_1 FROM (
+    SELECT season, match_id, count(*) AS n_rows, CAST(sum(award_votes) AS BIGINT) AS total_votes,
+           count(*) FILTER (WHERE award_votes > 0) AS n_voted,
+           count(*) FILTER (WHERE award_votes = 3) AS n3, count(*) FILTER (WHERE award_votes = 2) AS n2,
+           count(*) FILTER (WHERE award_votes = 1) AS n1,
+           bool_or(award_votes = 3) AS has_3, bool_or(award_votes = 2) AS has_2, bool_or(award_votes = 1) AS has_1
+    FROM regular WHERE season BETWEEN 2016 AND 2019 GROUP BY 1, 2)
+WHERE NOT (n3 = 1 AND n2 = 1 AND n1 = 1 AND n_voted = 3)"""
