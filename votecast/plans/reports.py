@@ -73,16 +73,20 @@ def season_identities(feed: DataFrame, season: int = SCORING_SEASON) -> DataFram
                        "match_home_team", "match_away_team").distinct()
 
 
-def resolve_votes(reviewed: DataFrame, identities: DataFrame) -> DataFrame:
+def resolve_votes(reviewed: DataFrame, identities: DataFrame, default_player_id: int | None = None,
+                  default_team: str | None = None) -> DataFrame:
     """Every reviewed row, with id and team from identities matched on name and both teams.
 
-    Unmatched rows keep NULL id and team; a name matching several identities
-    yields one row per identity. Names must match exactly.
+    Unmatched rows keep NULL id and team unless defaults are given; a name
+    matching several identities yields one row per identity. Names must match exactly.
     """
     keys = ["player_name", "match_home_team", "match_away_team"]
-    return (reviewed.join(identities, keys, "left")
-            .withColumnRenamed("round", "match_round")
-            .select(*RESOLVED_COLUMNS))
+    out = reviewed.join(identities, keys, "left").withColumnRenamed("round", "match_round")
+    if default_player_id is not None:
+        out = out.withColumn("player_id", F.coalesce("player_id", F.lit(default_player_id).cast("long")))
+    if default_team is not None:
+        out = out.withColumn("player_team", F.coalesce("player_team", F.lit(default_team)))
+    return out.select(*RESOLVED_COLUMNS)
 
 
 def resolved_reviewed_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
