@@ -69,3 +69,30 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever filesystem the path names."""
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, p = _fs_and_path(spark, path)
+    fs.create(p, True).close()
+
+
+def file_signature(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a file or folder, or '' when it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return ""
+    summary = fs.getContentSummary(p)
+    return f"{summary.getLength()}:{fs.getFileStatus(p).getModificationTime()}"
