@@ -21,6 +21,9 @@ The match scaling adds one exchange on (season, match_id).
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +39,14 @@ from votecast.functions.constants import (
     STATISTICS_RANGE,
 )
 from votecast.operators.scaling import scale_within_groups
+from votecast.session import (
+    input_fingerprint,
+    materialize,
+    package_fingerprint,
+    path_exists,
+    publish_folder,
+    stable_dir,
+)
 from votecast.sources.sinks import write_parquet
 from votecast.sources.tables import ROW_KEY, current_rows, one_row_per_key, read_table
 
@@ -182,13 +193,16 @@ def feature_rows(feed: DataFrame, media: DataFrame, coach: DataFrame, fantasy: D
     rows = complete_rows(rows, required)
     rows = rows.withColumn("aflvotes", C.in_levels("aflvotes", MEDIA_VOTE_LEVELS))
     rows = patch_labels(rows, corrections, unmatched=0)
+    rows = materialize(rows)
     rows = scale_within_groups(rows, SCALED_COLUMNS, ["season", "match_id"])
     return rows.select(*FEATURE_COLUMNS)
 
 
+INPUT_TABLES = ["player_match_stats", "media_votes", "coach_votes", "fantasy_scores", "vote_corrections"]
+
+
 def read_inputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    names = ["player_match_stats", "media_votes", "coach_votes", "fantasy_scores", "vote_corrections"]
-    return {n: read_table(spark, tables_dir, n) for n in names}
+    return {n: read_table(spark, tables_dir, n) for n in INPUT_TABLES}
 
 
 def features_from_tables(spark: SparkSession, tables_dir: str, patch_before_lag: bool = False) -> DataFrame:
@@ -202,11 +216,38 @@ def write_features(features: DataFrame, path: str) -> None:
     write_parquet(features, path, partition_by=["season"])
 
 
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table written by ``write_features`` back in ``FEATURE_COLUMNS`` order.
+
+    The season comes back from the folder names, so it is cast to the int it was written as.
+    """
+    stored = spark.read.parquet(path).withColumn("season", F.col("season").cast("int"))
+    return stored.select(*FEATURE_COLUMNS)
+
+
+def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table of these inputs, built once and read back from the shared folder.
+
+    The table is named by the input files' sizes and modification times and by
+    the package source, so a changed input or changed code builds a new one. It
+    is written partitioned by season and published with one rename; later jobs
+    read it with season pruning and column pruning instead of rebuilding the
+    chain from the raw feed.
+    """
+    name = f"features-{input_fingerprint(spark, tables_dir, INPUT_TABLES)}-{package_fingerprint()}"
+    final = stable_dir(spark, name)
+    if not path_exists(spark, os.path.join(final, "_SUCCESS")):
+        staged = f"{final}.staged-{uuid.uuid4().hex[:12]}"
+        write_features(features_from_tables(spark, tables_dir), staged)
+        publish_folder(spark, staged, final)
+    return read_features(spark, final)
+
+
 # --- jobs of (spark, tables_dir) ---------------------------------------------------------------
 
 def build_match_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scaled feature row per player per home-and-away match, seasons 2017 to 2021."""
-    return features_from_tables(spark, tables_dir)
+    return feature_table(spark, tables_dir)
 
 
 def regular_season_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,7 +334,7 @@ def complete_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_scoring_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows counted per season as labelled history (2017 to 2020) or 2021 rows to score."""
-    features = features_from_tables(spark, tables_dir)
+    features = feature_table(spark, tables_dir)
     is_history = F.col("season") != SCORING_SEASON
     return (features.withColumn("set", F.when(is_history, "history").otherwise("score"))
             .groupBy("season", "set")

@@ -17,7 +17,7 @@ from votecast.functions.columns import full_name
 from votecast.functions.constants import DEFAULT_LOGO, SCORING_SEASON
 from votecast.operators.allocation import award_top_places, top_totals
 from votecast.operators.scaling import scale_within_groups
-from votecast.plans.features import backfill_fantasy, features_from_tables, regular_season
+from votecast.plans.features import backfill_fantasy, feature_table, regular_season
 from votecast.session import work_dir
 from votecast.sources.sinks import read_csv_folder, write_csv_folder
 from votecast.sources.tables import current_rows, read_table
@@ -135,7 +135,7 @@ def player_averages(features: DataFrame, season: int = SCORING_SEASON) -> DataFr
 
 def season_player_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average scaled disposals and Supercoach score of each 2021 player and team."""
-    return player_averages(features_from_tables(spark, tables_dir))
+    return player_averages(feature_table(spark, tables_dir))
 
 
 def logos_for(teams: DataFrame, logos: DataFrame, team_col: str = "team", default: str = DEFAULT_LOGO) -> DataFrame:

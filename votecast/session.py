@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -96,3 +97,38 @@ def file_signature(spark: SparkSession, path: str) -> str:
         return ""
     summary = fs.getContentSummary(p)
     return f"{summary.getLength()}:{fs.getFileStatus(p).getModificationTime()}"
+
+
+def input_fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
+    """Digest of the folder and the size and modification time of each named Parquet table."""
+    parts = [tables_dir.rstrip("/")]
+    for n in names:
+        parts.append(f"{n}:{file_signature(spark, os.path.join(tables_dir, f'{n}.parquet'))}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+
+
+def package_fingerprint() -> str:
+    """Digest of the package source, so changed code never reuses tables an older version wrote."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as fh:
+                h.update(name.encode())
+                h.update(fh.read())
+    return h.hexdigest()[:8]
+
+
+def publish_folder(spark: SparkSession, staged: str, final: str) -> None:
+    """Move a fully written folder to its final name in one rename.
+
+    Readers never see a half-written table. When another job published the same
+    table first, the staged copy, which this run wrote, is removed.
+    """
+    fs, src = _fs_and_path(spark, staged)
+    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final)
+    if not fs.exists(dst):
+        fs.mkdirs(dst.getParent())
+        fs.rename(src, dst)
+    if fs.exists(src):
+        fs.delete(src, True)

@@ -36,7 +36,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
     path = table_path(tables_dir, name, fmt)
     if fmt == "parquet":
         df = spark.read.parquet(path)
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        if df.schema == schema:
+            return df
+        stored = {f.name: f.dataType for f in df.schema.fields}
+        return df.select(*[F.col(f.name) if stored.get(f.name) == f.dataType
+                           else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     if fmt == "csv":
         return (
             spark.read.schema(schema)
