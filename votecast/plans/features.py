@@ -48,7 +48,7 @@ from votecast.session import (
     stable_dir,
 )
 from votecast.sources.sinks import write_parquet
-from votecast.sources.tables import ROW_KEY, current_rows, one_row_per_key, read_table
+from votecast.sources.tables import ROW_KEY, current_rows, one_row_per_key, read_current_feed, read_table
 
 MATCH_COLUMNS = ["season", "match_round", "match_id", "match_date", "match_home_team",
                  "match_away_team", "game_outcome", "game_margin"]
@@ -252,27 +252,23 @@ def build_match_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regular_season_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current home-and-away rows with the round as a number and the season from the date."""
-    feed = read_table(spark, tables_dir, "player_match_stats")
-    return regular_season(current_rows(feed)).select(
+    return regular_season(read_current_feed(spark, tables_dir)).select(
         "season", "match_round", "match_id", "player_id", "player_team")
 
 
 def player_match_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current home-and-away row's player name, game result and signed margin."""
-    feed = read_table(spark, tables_dir, "player_match_stats")
-    return with_player_view(regular_season(current_rows(feed))).select(
+    return with_player_view(regular_season(read_current_feed(spark, tables_dir))).select(
         "season", "match_id", "player_id", "player_name", "player_team", "game_outcome", "game_margin")
 
 
 def prior_season_vote_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per player and season 2017 to 2021: votes per game in the previous observed season."""
-    feed = read_table(spark, tables_dir, "player_match_stats")
-    return prior_season_rates(regular_season(current_rows(feed)))
+    return prior_season_rates(regular_season(read_current_feed(spark, tables_dir)))
 
 
 def _regular_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed = read_table(spark, tables_dir, "player_match_stats")
-    return regular_season(current_rows(feed))
+    return regular_season(read_current_feed(spark, tables_dir))
 
 
 def attach_media_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,8 +285,7 @@ def attach_coach_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_fantasy_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric fantasy and Supercoach scores for every current row, finals included."""
-    feed = current_rows(read_table(spark, tables_dir, "player_match_stats"))
-    rows = feed.select(*ROW_KEY, "afl_fantasy_score", "supercoach_score")
+    rows = read_current_feed(spark, tables_dir).select(*ROW_KEY, "afl_fantasy_score", "supercoach_score")
     return backfill_fantasy(rows, read_table(spark, tables_dir, "fantasy_scores")).select(
         *ROW_KEY, "afl_fantasy_score", "supercoach_score")
 
@@ -320,7 +315,7 @@ COMPLETENESS_COLUMNS = ["match_winner", "player_first_name", "aflvotes", "cc_vot
 def complete_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per season 2017 to 2021: current home-and-away rows and how many pass the complete-case rule."""
     t = read_inputs(spark, tables_dir)
-    rows = regular_season(current_rows(t["player_match_stats"])).where(
+    rows = regular_season(read_current_feed(spark, tables_dir)).where(
         F.col("season").between(FIRST_FEATURE_SEASON, SCORING_SEASON))
     rows = rows.select("season", *ROW_KEY, "match_winner", "player_first_name", *kept_statistics())
     rows = attach_media(rows, t["media_votes"], valid_only=False)

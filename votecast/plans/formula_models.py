@@ -18,7 +18,7 @@ from votecast.operators.allocation import award_top_places, expected_votes, top_
 from votecast.operators.ensemble import blend_wide, share_weights, weights_as_dict
 from votecast.plans.features import LABEL, regular_season
 from votecast.session import materialize
-from votecast.sources.tables import current_rows, read_table
+from votecast.sources.tables import read_current_feed
 
 # Class weights of the stand-in models: a constant for 0 votes, then 1 + a statistic for 1, 2, 3.
 FORMULA_MODELS = {
@@ -53,7 +53,7 @@ def formula_probabilities_wide(rows: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def current_regular_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return regular_season(current_rows(read_table(spark, tables_dir, "player_match_stats")))
+    return regular_season(read_current_feed(spark, tables_dir))
 
 
 def evaluation_probabilities(spark: SparkSession, tables_dir: str, written: bool = True) -> DataFrame:

@@ -20,7 +20,7 @@ from votecast.operators.scaling import scale_within_groups
 from votecast.plans.features import backfill_fantasy, feature_table, regular_season
 from votecast.session import work_dir
 from votecast.sources.sinks import read_csv_folder, write_csv_folder
-from votecast.sources.tables import current_rows, read_table
+from votecast.sources.tables import read_current_feed, read_table
 
 GROUP = ["player_id", "player_name", "player_team"]
 
@@ -37,7 +37,7 @@ def score_votes(rows: DataFrame) -> DataFrame:
 
 
 def _scored_2021(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed = regular_season(current_rows(read_table(spark, tables_dir, "player_match_stats")))
+    feed = regular_season(read_current_feed(spark, tables_dir))
     rows = feed.where(F.col("season") == SCORING_SEASON).select(
         "match_id", "player_id", "match_date", "player_team", "disposals", "supercoach_score",
         "afl_fantasy_score")
@@ -66,9 +66,9 @@ RESOLVED_COLUMNS = ["match_round", "match_home_team", "match_away_team", "player
                     "player_name", "pred_0", "pred_1", "pred_2", "pred_3", "expected_votes", "predicted_votes"]
 
 
-def season_identities(feed: DataFrame, season: int = SCORING_SEASON) -> DataFrame:
+def season_identities(current: DataFrame, season: int = SCORING_SEASON) -> DataFrame:
     """Distinct (name, id, team, home team, away team) of a season's current home-and-away rows."""
-    rows = regular_season(current_rows(feed)).where(F.col("season") == season)
+    rows = regular_season(current).where(F.col("season") == season)
     return rows.select(full_name().alias("player_name"), "player_id", "player_team",
                        "match_home_team", "match_away_team").distinct()
 
@@ -91,7 +91,7 @@ def resolve_votes(reviewed: DataFrame, identities: DataFrame, default_player_id:
 
 def resolved_reviewed_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_votes(read_table(spark, tables_dir, "reviewed_votes"),
-                         season_identities(read_table(spark, tables_dir, "player_match_stats")))
+                         season_identities(read_current_feed(spark, tables_dir)))
 
 
 def resolve_reviewed_votes(spark: SparkSession, tables_dir: str) -> DataFrame:

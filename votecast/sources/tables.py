@@ -6,15 +6,19 @@
   the feed re-delivers corrected records later and sometimes repeats a record
   exactly, so the row with the largest ``ingested_at`` is the truth.
 * ``one_row_per_key`` collapses exact repeats in a side table.
+* ``read_current_feed`` keeps the current feed as a stored table, so jobs that
+  start from it read it instead of deduplicating the raw feed again.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from votecast.session import input_fingerprint, package_fingerprint, path_exists, publish_folder, stable_dir
 from votecast.sources.schemas import SCHEMAS
 
 ROW_KEY = ["match_id", "player_id"]
@@ -82,4 +86,18 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_current_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_rows(read_feed(spark, tables_dir))
+    """The latest delivery of every feed record, written once and read back.
+
+    Finding the latest delivery shuffles the whole feed on its key, and most
+    jobs start from it, so the result is kept in the shared folder as a table
+    named by the feed file's size and modification time and by the package
+    source. A changed feed or changed code builds a new table; the table is
+    published with one rename, so a reader never sees it half written.
+    """
+    name = f"current-feed-{input_fingerprint(spark, tables_dir, ['player_match_stats'])}-{package_fingerprint()}"
+    final = stable_dir(spark, name)
+    if not path_exists(spark, os.path.join(final, "_SUCCESS")):
+        staged = f"{final}.staged-{uuid.uuid4().hex[:12]}"
+        current_rows(read_feed(spark, tables_dir)).write.mode("overwrite").parquet(staged)
+        publish_folder(spark, staged, final)
+    return spark.read.parquet(final).select(*SCHEMAS["player_match_stats"].fieldNames())
