@@ -198,9 +198,10 @@ def roc_curve(df: DataFrame, groups: Sequence[str], label: str = "award_votes",
                       self_count.alias("pos"),
                       (F.col("c_0") + F.col("c_1") + F.col("c_2") + F.col("c_3") - self_count).alias("neg"))
     below = counts_below(c, [*groups, "cls"], "score", ["pos", "neg"], buckets)
-    wt = Window.partitionBy(*groups, "cls")
-    pts = below.withColumns({"_P": F.sum("pos").over(wt), "_N": F.sum("neg").over(wt)}).where(
-        (F.col("_P") > 0) & (F.col("_N") > 0))
+    # Class totals as an aggregate (one row per group and class) joined back, so no
+    # task has to hold every distinct score of a class.
+    totals = c.groupBy(*groups, "cls").agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
+    pts = below.join(totals, [*groups, "cls"]).where((F.col("_P") > 0) & (F.col("_N") > 0))
     points = pts.select(*groups, F.col("cls").alias("class"), F.col("score").alias("threshold"),
                         ((F.col("_P") - F.col("below_pos")) / F.col("_P")).alias("sensitivity"),
                         (F.col("below_neg") / F.col("_N")).alias("specificity"))

@@ -24,7 +24,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votecast.functions.constants import SCORING_SEASON
@@ -69,9 +69,8 @@ def rescore_touched_matches(spark: SparkSession, batch: DataFrame, batch_id: int
 def current_allocations(spark: SparkSession, state_dir: str) -> DataFrame:
     """Each match's rows from the latest batch that rewrote it."""
     alloc = spark.read.parquet(os.path.join(state_dir, "allocations"))
-    latest = Window.partitionBy("match_id")
-    return (alloc.withColumn("_latest", F.max("batch_id").over(latest))
-            .where(F.col("batch_id") == F.col("_latest")).drop("batch_id", "_latest"))
+    latest = alloc.groupBy("match_id").agg(F.max("batch_id").alias("batch_id"))
+    return alloc.join(latest, ["match_id", "batch_id"], "left_semi").drop("batch_id")
 
 
 def start_vote_stream(spark: SparkSession, source_dir: str, tables_dir: str, workflows: Mapping[str, Workflow],
