@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from votecast.plans.features import feature_table, features_from_tables
-from votecast.session import path_exists, publish_folder
+from votecast.session import path_exists, publish_folder, size_shuffle_partitions
 from votecast.sources.tables import current_rows, read_current_feed, read_feed
 
 
@@ -57,3 +57,22 @@ def test_publish_keeps_the_first_copy(spark):
     publish_folder(spark, staged, final)
     assert spark.read.parquet(final).count() == 3
     assert not path_exists(spark, staged)
+
+
+def test_shuffle_partitions_follow_input_size(spark, small_dir):
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+            "spark.sql.files.maxPartitionBytes"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        size = os.path.getsize(os.path.join(small_dir, "player_match_stats.parquet"))
+        assert size_shuffle_partitions(spark, small_dir, ["player_match_stats"]) == \
+            spark.sparkContext.defaultParallelism
+        n = size_shuffle_partitions(spark, small_dir, ["player_match_stats", "no_such_table"], target_bytes=1024)
+        assert n == max(spark.sparkContext.defaultParallelism, -(-size * 4 // 1024))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(n)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -30,6 +30,35 @@ def build_session(master: str | None = None, app_name: str = "votecast",
     return b.getOrCreate()
 
 
+# Bytes of shuffle data one reduce task should receive, and how much larger rows
+# are in memory and in shuffle files than in compressed Parquet.
+TARGET_PARTITION_BYTES = 256 << 20
+PARQUET_EXPANSION = 4
+
+
+def size_shuffle_partitions(spark: SparkSession, tables_dir: str, names: list[str],
+                            target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the size of the input tables and return it.
+
+    The count is the expected shuffle volume (Parquet bytes times
+    ``PARQUET_EXPANSION``) over ``target_bytes``, and never less than the
+    cluster's parallelism. Adaptive execution then merges partitions that turn
+    out small and splits skewed ones, aiming at the same ``target_bytes``.
+    """
+    fs, _ = _fs_and_path(spark, tables_dir)
+    total = 0
+    for n in names:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(tables_dir, f"{n}.parquet"))
+        if fs.exists(p):
+            total += fs.getContentSummary(p).getLength()
+    wanted = -(-total * PARQUET_EXPANSION // target_bytes)
+    partitions = max(int(spark.sparkContext.defaultParallelism), int(wanted))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_bytes // PARQUET_EXPANSION))
+    return partitions
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
