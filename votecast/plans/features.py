@@ -250,6 +250,11 @@ def build_match_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_table(spark, tables_dir)
 
 
+def latest_feed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed record once, as last delivered, finals included: the stored current feed."""
+    return read_current_feed(spark, tables_dir)
+
+
 def regular_season_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current home-and-away rows with the round as a number and the season from the date."""
     return regular_season(read_current_feed(spark, tables_dir)).select(

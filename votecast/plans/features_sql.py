@@ -32,6 +32,11 @@ regular AS (
     WHERE regexp_matches(trim(match_round), '^[+-]?[0-9]+$')
 )"""
 
+# The latest delivery of every feed record, all rounds and columns.
+LATEST_FEED_DELIVERIES_SQL = f"""
+WITH {CURRENT_ROWS}
+SELECT * FROM current_rows"""
+
 SIDE_TABLES = """
 media AS (SELECT match_id, player_id, any_value(aflvotes) AS aflvotes FROM media_votes GROUP BY 1, 2),
 coach AS (SELECT match_id, player_id, any_value(cc_votes) AS cc_votes FROM coach_votes GROUP BY 1, 2),
