@@ -12,11 +12,15 @@ The feature table has one row per player per home-and-away match of seasons
    and correct the 2020 labels from the hand-entered corrections;
 7. scale twenty statistics to 0..1 within each match.
 
-Plan shape: the feed shuffles once on (match_id, player_id) to find the latest
-delivery; the side tables collapse repeats on the same key, so their joins
-reuse that partitioning. The prior-season table and the corrections are small
-aggregates that adaptive execution can broadcast once their real size is known.
-The match scaling adds one exchange on (season, match_id).
+Plan shape: jobs over stored tables start from the current feed that
+``read_current_feed`` keeps (step 1 runs once per feed file); a raw feed, as in
+the stream, shuffles once on (match_id, player_id) to find the latest delivery.
+The feed then shuffles once on (match_id, player_id) for the side-table joins;
+the side tables collapse repeats on the same key, so their joins reuse that
+partitioning. The prior-season table and the corrections are small aggregates
+that adaptive execution can broadcast once their real size is known. The
+pre-scaling rows are written once to the checkpoint folder, and the match
+scaling joins per-match bounds (an aggregate) back to them.
 """
 
 from __future__ import annotations
@@ -170,13 +174,14 @@ def complete_rows(rows: DataFrame, required: list[str]) -> DataFrame:
 # --- the feature table -------------------------------------------------------------------------
 
 def feature_rows(feed: DataFrame, media: DataFrame, coach: DataFrame, fantasy: DataFrame,
-                 corrections: DataFrame, patch_before_lag: bool = False) -> DataFrame:
+                 corrections: DataFrame, patch_before_lag: bool = False, deduplicated: bool = False) -> DataFrame:
     """The scaled feature table, columns in ``FEATURE_COLUMNS`` order.
 
     With ``patch_before_lag`` the prior-season rate uses the corrected 2020
-    labels; by default it uses the labels as stored.
+    labels; by default it uses the labels as stored. ``deduplicated`` says the
+    feed already holds only the latest delivery of each record.
     """
-    regular = regular_season(current_rows(feed))
+    regular = regular_season(feed if deduplicated else current_rows(feed))
     lag_base = regular
     if patch_before_lag:
         lag_base = patch_labels(regular, corrections, unmatched=0)
@@ -207,8 +212,9 @@ def read_inputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 def features_from_tables(spark: SparkSession, tables_dir: str, patch_before_lag: bool = False) -> DataFrame:
     t = read_inputs(spark, tables_dir)
-    return feature_rows(t["player_match_stats"], t["media_votes"], t["coach_votes"],
-                        t["fantasy_scores"], t["vote_corrections"], patch_before_lag=patch_before_lag)
+    return feature_rows(read_current_feed(spark, tables_dir), t["media_votes"], t["coach_votes"],
+                        t["fantasy_scores"], t["vote_corrections"], patch_before_lag=patch_before_lag,
+                        deduplicated=True)
 
 
 def write_features(features: DataFrame, path: str) -> None:
