@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from votecast.plans.features import feature_table, features_from_tables
+from votecast.plans.features import INPUT_TABLES, feature_table, features_from_tables
 from votecast.session import path_exists, publish_folder, size_shuffle_partitions
 from votecast.sources.tables import current_rows, read_current_feed, read_feed
 
@@ -76,3 +76,17 @@ def test_shuffle_partitions_follow_input_size(spark, small_dir):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_empty_feed_gives_empty_tables(spark, small_dir):
+    tables = tempfile.mkdtemp(prefix="votecast-empty-")
+    for name in INPUT_TABLES:
+        df = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        if name == "player_match_stats":
+            df = df.limit(0)
+        df.write.parquet(os.path.join(tables, f"{name}.parquet"))
+    assert read_current_feed(spark, tables).count() == 0
+    empty = feature_table(spark, tables)
+    assert empty.count() == 0
+    built = features_from_tables(spark, tables)
+    assert [(f.name, f.dataType) for f in empty.schema] == [(f.name, f.dataType) for f in built.schema]

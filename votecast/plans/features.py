@@ -25,11 +25,13 @@ scaling joins per-match bounds (an aggregate) back to them.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from votecast.functions import columns as C
 from votecast.functions.constants import (
@@ -49,7 +51,9 @@ from votecast.session import (
     package_fingerprint,
     path_exists,
     publish_folder,
+    read_text_file,
     stable_dir,
+    write_text_file,
 )
 from votecast.sources.sinks import write_parquet
 from votecast.sources.tables import ROW_KEY, current_rows, one_row_per_key, read_current_feed, read_table
@@ -222,13 +226,18 @@ def write_features(features: DataFrame, path: str) -> None:
     write_parquet(features, path, partition_by=["season"])
 
 
+SCHEMA_FILE = "_schema.json"
+
+
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by ``write_features`` back in ``FEATURE_COLUMNS`` order.
+    """Read a table written by ``feature_table`` back in ``FEATURE_COLUMNS`` order.
 
-    The season comes back from the folder names, so it is cast to the int it was written as.
+    The schema stored beside the files gives the column types (the season
+    included, which otherwise comes back from folder names) and also reads a
+    table with no rows, which holds no Parquet file to infer from.
     """
-    stored = spark.read.parquet(path).withColumn("season", F.col("season").cast("int"))
-    return stored.select(*FEATURE_COLUMNS)
+    schema = T.StructType.fromJson(json.loads(read_text_file(spark, os.path.join(path, SCHEMA_FILE))))
+    return spark.read.schema(schema).parquet(path).select(*FEATURE_COLUMNS)
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,7 +253,9 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     final = stable_dir(spark, name)
     if not path_exists(spark, os.path.join(final, "_SUCCESS")):
         staged = f"{final}.staged-{uuid.uuid4().hex[:12]}"
-        write_features(features_from_tables(spark, tables_dir), staged)
+        built = features_from_tables(spark, tables_dir)
+        write_features(built, staged)
+        write_text_file(spark, os.path.join(staged, SCHEMA_FILE), built.schema.json())
         publish_folder(spark, staged, final)
     return read_features(spark, final)
 

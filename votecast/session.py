@@ -161,3 +161,23 @@ def publish_folder(spark: SparkSession, staged: str, final: str) -> None:
         fs.rename(src, dst)
     if fs.exists(src):
         fs.delete(src, True)
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 text file, replacing an earlier one."""
+    fs, p = _fs_and_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 text file written by ``write_text_file``."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

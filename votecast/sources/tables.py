@@ -100,4 +100,5 @@ def read_current_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
         staged = f"{final}.staged-{uuid.uuid4().hex[:12]}"
         current_rows(read_feed(spark, tables_dir)).write.mode("overwrite").parquet(staged)
         publish_folder(spark, staged, final)
-    return spark.read.parquet(final).select(*SCHEMAS["player_match_stats"].fieldNames())
+    # The declared schema also reads a table with no rows, which holds no Parquet file to infer from.
+    return spark.read.schema(SCHEMAS["player_match_stats"]).parquet(final)
