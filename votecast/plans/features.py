@@ -216,7 +216,8 @@ def read_inputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 def features_from_tables(spark: SparkSession, tables_dir: str, patch_before_lag: bool = False) -> DataFrame:
     t = read_inputs(spark, tables_dir)
-    return feature_rows(read_current_feed(spark, tables_dir), t["media_votes"], t["coach_votes"],
+    feed = read_current_feed(spark, tables_dir, range(FIRST_SEASON, SCORING_SEASON + 1))
+    return feature_rows(feed, t["media_votes"], t["coach_votes"],
                         t["fantasy_scores"], t["vote_corrections"], patch_before_lag=patch_before_lag,
                         deduplicated=True)
 
@@ -286,7 +287,8 @@ def player_match_base(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prior_season_vote_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per player and season 2017 to 2021: votes per game in the previous observed season."""
-    return prior_season_rates(regular_season(read_current_feed(spark, tables_dir)))
+    feed = read_current_feed(spark, tables_dir, range(FIRST_SEASON, SCORING_SEASON + 1))
+    return prior_season_rates(regular_season(feed))
 
 
 def _regular_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,7 +339,7 @@ COMPLETENESS_COLUMNS = ["match_winner", "player_first_name", "aflvotes", "cc_vot
 def complete_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per season 2017 to 2021: current home-and-away rows and how many pass the complete-case rule."""
     t = read_inputs(spark, tables_dir)
-    rows = regular_season(read_current_feed(spark, tables_dir)).where(
+    rows = regular_season(read_current_feed(spark, tables_dir, range(FIRST_FEATURE_SEASON, SCORING_SEASON + 1))).where(
         F.col("season").between(FIRST_FEATURE_SEASON, SCORING_SEASON))
     rows = rows.select("season", *ROW_KEY, "match_winner", "player_first_name", *kept_statistics())
     rows = attach_media(rows, t["media_votes"], valid_only=False)

@@ -52,13 +52,15 @@ def formula_probabilities_wide(rows: DataFrame, keep: list[str]) -> DataFrame:
     return rows.select(*keep, *cols)
 
 
-def current_regular_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return regular_season(read_current_feed(spark, tables_dir))
+def current_regular_rows(spark: SparkSession, tables_dir: str, seasons: tuple[int, int]) -> DataFrame:
+    """Current home-and-away rows of the seasons from ``seasons[0]`` to ``seasons[1]``; other years are not read."""
+    years = range(seasons[0], seasons[1] + 1)
+    return regular_season(read_current_feed(spark, tables_dir, years)).where(F.col("season").between(*seasons))
 
 
 def evaluation_probabilities(spark: SparkSession, tables_dir: str, written: bool = True) -> DataFrame:
     """Stand-in probabilities of 2017 to 2019; written once when metrics read them more than once."""
-    rows = current_regular_rows(spark, tables_dir).where(F.col("season").between(*EVALUATION_SEASONS))
+    rows = current_regular_rows(spark, tables_dir, EVALUATION_SEASONS)
     probs = formula_probabilities_long(rows, ["season", "match_id", "player_id", LABEL])
     return materialize(probs) if written else probs
 
@@ -115,7 +117,7 @@ def model_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scoring_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_regular_rows(spark, tables_dir).where(F.col("season") == SCORING_SEASON)
+    return current_regular_rows(spark, tables_dir, (SCORING_SEASON, SCORING_SEASON))
 
 
 def blended_scoring_rows(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:

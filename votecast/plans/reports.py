@@ -37,7 +37,7 @@ def score_votes(rows: DataFrame) -> DataFrame:
 
 
 def _scored_2021(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed = regular_season(read_current_feed(spark, tables_dir))
+    feed = regular_season(read_current_feed(spark, tables_dir, [SCORING_SEASON]))
     rows = feed.where(F.col("season") == SCORING_SEASON).select(
         "match_id", "player_id", "match_date", "player_team", "disposals", "supercoach_score",
         "afl_fantasy_score")
@@ -91,7 +91,7 @@ def resolve_votes(reviewed: DataFrame, identities: DataFrame, default_player_id:
 
 def resolved_reviewed_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_votes(read_table(spark, tables_dir, "reviewed_votes"),
-                         season_identities(read_current_feed(spark, tables_dir)))
+                         season_identities(read_current_feed(spark, tables_dir, [SCORING_SEASON])))
 
 
 def resolve_reviewed_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
