@@ -3,8 +3,9 @@
 The feed arrives as files of player-match records (new matches, late records
 and corrected re-deliveries). Each micro-batch:
 
-1. lands its raw records under ``<state>/landed/batch_id=N`` (rewritten, not
-   appended, so a replayed batch after a restart leaves the same files);
+1. lands its raw records under ``<state>/landed/batch_id=N/match_year=Y``
+   (rewritten, not appended, so a replayed batch after a restart leaves the
+   same files; the year folders let the scored season be read alone);
 2. finds the 2021 matches it touches: matches of its records, and every 2021
    match of a player whose history it changes (a late earlier-season record
    moves that player's prior-season rate);
@@ -26,6 +27,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from votecast.functions.constants import SCORING_SEASON
 from votecast.plans.features import feature_rows, regular_season
@@ -35,22 +37,36 @@ from votecast.sources.schemas import PLAYER_MATCH_STATS
 from votecast.sources.tables import current_rows, read_table
 
 
-def _landed(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.schema(PLAYER_MATCH_STATS).parquet(os.path.join(state_dir, "landed"))
+# Folder column of the landed records: the calendar year of the match date.
+LANDED_YEAR = "match_year"
+
+
+def _landed(spark: SparkSession, state_dir: str, years: list[int] | None = None) -> DataFrame:
+    """Every landed record; with ``years``, only the folders of those match years are read."""
+    schema = T.StructType([*PLAYER_MATCH_STATS.fields, T.StructField("batch_id", T.IntegerType()),
+                           T.StructField(LANDED_YEAR, T.IntegerType())])
+    rows = spark.read.schema(schema).parquet(os.path.join(state_dir, "landed"))
+    if years is not None:
+        rows = rows.where(F.col(LANDED_YEAR).isin(years))
+    return rows.drop("batch_id", LANDED_YEAR)
 
 
 def rescore_touched_matches(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str,
                             side: Mapping[str, DataFrame], workflows: Mapping[str, Workflow],
                             weights: Mapping[str, float]) -> None:
     """Land one micro-batch and rewrite the allocations of every 2021 match it touches."""
-    batch.write.mode("overwrite").parquet(os.path.join(state_dir, "landed", f"batch_id={batch_id}"))
+    (batch.withColumn(LANDED_YEAR, F.year("match_date"))
+     .write.mode("overwrite").partitionBy(LANDED_YEAR)
+     .parquet(os.path.join(state_dir, "landed", f"batch_id={batch_id}")))
     landed = _landed(spark, state_dir)
+    # The season is the match year, so the scored season's rows sit in one year's folders.
+    landed_scored = _landed(spark, state_dir, [SCORING_SEASON])
 
     batch_players = batch.select("player_id").distinct()
-    player_rows = landed.join(batch_players, "player_id", "left_semi")
+    player_rows = landed_scored.join(batch_players, "player_id", "left_semi")
     touched = (regular_season(current_rows(player_rows))
                .where(F.col("season") == SCORING_SEASON).select("match_id").distinct())
-    match_rows = landed.join(touched, "match_id", "left_semi")
+    match_rows = landed_scored.join(touched, "match_id", "left_semi")
     players = match_rows.select("player_id").distinct()
     history = landed.join(players, "player_id", "left_semi")
 
