@@ -14,7 +14,7 @@ from votecast.plans.features import features_from_tables
 from votecast.plans.forecast import forecast_votes
 from votecast.plans.models import ModelSizes, default_params, fit_workflow
 from votecast.sources.tables import read_table
-from votecast.streaming.live_votes import stream_match_votes
+from votecast.streaming.live_votes import current_allocations, stream_match_votes
 
 TINY = ModelSizes(trees=5, rounds=5, forest_depth=4, boosting_depth=2)
 
@@ -73,3 +73,14 @@ def test_stream_matches_batch_across_restart(spark, small_dir, fitted):
     final = stream_match_votes(spark, os.path.join(source, "*"), small_dir, workflows, weights, state, ckpt)
     assert _key(final) == _key(_batch(features, workflows, weights))
     assert final.groupBy("match_id", "predicted_votes").count().where("count > 1").count() == 0
+
+
+def test_latest_batch_of_each_match_wins(spark):
+    state = tempfile.mkdtemp(prefix="votecast-alloc-")
+    batches = {0: [(1, 10, 3), (1, 11, 2), (1, 12, 1)], 1: [(2, 20, 3)], 2: [(1, 13, 3), (1, 10, 2), (1, 11, 1)]}
+    for bid, rows in batches.items():
+        (spark.createDataFrame(rows, "match_id long, player_id long, predicted_votes int")
+         .write.parquet(os.path.join(state, "allocations", f"batch_id={bid}")))
+    got = sorted(tuple(r) for r in current_allocations(spark, state)
+                 .select("match_id", "player_id", "predicted_votes").collect())
+    assert got == [(1, 10, 2), (1, 11, 1), (1, 13, 3), (2, 20, 3)]
