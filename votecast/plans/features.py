@@ -25,13 +25,8 @@ scaling joins per-match bounds (an aggregate) back to them.
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from votecast.functions import columns as C
 from votecast.functions.constants import (
@@ -45,16 +40,7 @@ from votecast.functions.constants import (
     STATISTICS_RANGE,
 )
 from votecast.operators.scaling import scale_within_groups
-from votecast.session import (
-    input_fingerprint,
-    materialize,
-    package_fingerprint,
-    path_exists,
-    publish_folder,
-    read_text_file,
-    stable_dir,
-    write_text_file,
-)
+from votecast.session import input_fingerprint, materialize, package_fingerprint, stored_table
 from votecast.sources.sinks import write_parquet
 from votecast.sources.tables import ROW_KEY, current_rows, one_row_per_key, read_current_feed, read_table
 
@@ -227,38 +213,16 @@ def write_features(features: DataFrame, path: str) -> None:
     write_parquet(features, path, partition_by=["season"])
 
 
-SCHEMA_FILE = "_schema.json"
-
-
-def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by ``feature_table`` back in ``FEATURE_COLUMNS`` order.
-
-    The schema stored beside the files gives the column types (the season
-    included, which otherwise comes back from folder names) and also reads a
-    table with no rows, which holds no Parquet file to infer from.
-    """
-    schema = T.StructType.fromJson(json.loads(read_text_file(spark, os.path.join(path, SCHEMA_FILE))))
-    return spark.read.schema(schema).parquet(path).select(*FEATURE_COLUMNS)
-
-
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table of these inputs, built once and read back from the shared folder.
 
     The table is named by the input files' sizes and modification times and by
     the package source, so a changed input or changed code builds a new one. It
-    is written partitioned by season and published with one rename; later jobs
-    read it with season pruning and column pruning instead of rebuilding the
-    chain from the raw feed.
+    is written partitioned by season; later jobs read it with season pruning
+    and column pruning instead of rebuilding the chain from the raw feed.
     """
     name = f"features-{input_fingerprint(spark, tables_dir, INPUT_TABLES)}-{package_fingerprint()}"
-    final = stable_dir(spark, name)
-    if not path_exists(spark, os.path.join(final, "_SUCCESS")):
-        staged = f"{final}.staged-{uuid.uuid4().hex[:12]}"
-        built = features_from_tables(spark, tables_dir)
-        write_features(built, staged)
-        write_text_file(spark, os.path.join(staged, SCHEMA_FILE), built.schema.json())
-        publish_folder(spark, staged, final)
-    return read_features(spark, final)
+    return stored_table(spark, name, lambda: features_from_tables(spark, tables_dir), partition_by=["season"])
 
 
 # --- jobs of (spark, tables_dir) ---------------------------------------------------------------

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -181,3 +183,30 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+SCHEMA_FILE = "_schema.json"
+
+
+def stored_table(spark: SparkSession, name: str, build, partition_by: list[str] | None = None):
+    """A derived table kept under ``name`` in the shared folder: built once by ``build()``, then read back.
+
+    The name should carry everything the rows depend on (input fingerprints,
+    seeds, ``package_fingerprint()``), since an existing table is never
+    rebuilt. The rows are written to a staged folder with their schema beside
+    them and published with one rename, so readers never see half a table; the
+    stored schema also reads a table with no rows back as an empty DataFrame.
+    Columns come back in the order they were built.
+    """
+    final = stable_dir(spark, name)
+    if not path_exists(spark, os.path.join(final, "_SUCCESS")):
+        staged = f"{final}.staged-{uuid.uuid4().hex[:12]}"
+        rows = build()
+        writer = rows.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(staged)
+        write_text_file(spark, os.path.join(staged, SCHEMA_FILE), rows.schema.json())
+        publish_folder(spark, staged, final)
+    schema = T.StructType.fromJson(json.loads(read_text_file(spark, os.path.join(final, SCHEMA_FILE))))
+    return spark.read.schema(schema).parquet(final).select(*schema.fieldNames())
