@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from votecast.llm.byte_pair import decode_documents, encode_documents, load_codec
 
 ODD = [None, "", " ", "\n\n  \t x", "aaaaaaaaaaa aaaa", "x" * 50_000, "don't we'll 12345 ½ ² ٣", "a<|endoftext|>b <|endoftext|>",
-       "naïve café 你好 👩‍👩‍👧   x \x85y\x1cz \x00", "ab \r\n  cd​﻿e", "!!!???  ### $$$", "é ﬁ Ⅷ"]
+       "naïve café 你好 👩‍👩‍👧   x \x85y\x1cz \x00", "ab \r\n  cd​﻿e", "!!!???  ### $$$", "it's 's\n's ''s 'start 're'ves's !'s '", "<|endof", "text|>'s", "'", "s", "aaabaaa aabaabaaab", "é ﬁ Ⅷ"]
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,7 @@ def test_equals_library(spark, small_dir, tokenizer_file):
 def test_every_character_splits_alike(tokenizer_file):
     library, codec = Tokenizer.from_file(tokenizer_file), load_codec(tokenizer_file)
     texts = ["a" + chr(c) + "1 " + chr(c) + chr(c) + "b" for c in range(0x3400) if not 0xD800 <= c < 0xE000]
-    ids, bounds = codec.encode(texts)
+    ids, bounds = codec.encode(pa.array(texts))
     wrong = [t for t, a, b, w in zip(texts, bounds, bounds[1:], library.encode_batch(texts, add_special_tokens=False))
              if ids[a:b].tolist() != w.ids]
     assert not wrong, [hex(ord(t[1])) for t in wrong][:50]
@@ -42,7 +43,7 @@ def test_every_character_splits_alike(tokenizer_file):
 
 def test_broken_utf8_decodes_as_in_library(tokenizer_file):
     library, codec = Tokenizer.from_file(tokenizer_file), load_codec(tokenizer_file)
-    ids, _ = codec.encode(["👩 é 你"])
+    ids, _ = codec.encode(pa.array(["👩 é 你"]))
     for cut in range(len(ids)):
         assert codec.decode(ids[cut:]) == library.decode(ids[cut:].tolist(), skip_special_tokens=False)
 

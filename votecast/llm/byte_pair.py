@@ -1,12 +1,12 @@
 """Byte-level BPE encoding and decoding in batched numpy merge rounds.
 
 ``BytePairCodec`` reads a tokenizer file of the ``tokenizers`` library
-(byte-level BPE) and gives the same ids. Texts are split into words by the
-usual byte-level pattern. The new words of a batch lie behind one another in
-one flat array of symbols; each round looks up every neighbouring pair by
-binary search over the sorted pair keys and merges the lowest-ranked pair of
-every word at once, until no word holds a known pair. Words seen before in the
-same task are looked up instead.
+(byte-level BPE) and gives the same ids. The words of a batch are cut by
+character class in one pass over its bytes. New words lie behind one another in
+one flat array of symbols; each round merges the lowest-ranked neighbouring
+pair of every word at once, with ranks found by binary search over the sorted
+pair keys, until no word holds a known pair. Words seen before in the same task
+are looked up by their hash instead.
 """
 
 from __future__ import annotations
@@ -22,18 +22,60 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KNOWN_WORDS = 400_000
-PART_BYTES = 4 << 20
+from votecast.llm.words import span_hashes, text_bytes
+
+OTHER, LETTER, NUMBER, SPACE = range(4)
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+WORD_SLOTS = 1 << 20
+PART_BYTES = 1 << 20
 NO_RANK = np.int64(1) << 40
 
 
+def _character_classes() -> np.ndarray:
+    """Letter, number, white space or other for every code point."""
+    characters = "".join(chr(c) if not 0xD800 <= c < 0xE000 else "." for c in range(0x110000))
+    classes = np.full(0x110000, OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        for found in regex.finditer(pattern, characters):
+            classes[found.start():found.end()] = kind
+    return classes
+
+
+def _code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code point and first byte of every character of UTF-8 data."""
+    at = np.flatnonzero((data & 0xC0) != 0x80)
+    points = data[at].astype(np.int32)
+    wide = np.flatnonzero(points >= 0x80)
+    lead, first = points[wide], at[wide]
+    extra = 1 + (lead >= 0xE0) + (lead >= 0xF0)
+    value = lead & (0x3F >> extra)
+    for i in range(1, 4):
+        more = extra >= i
+        value[more] = value[more] << 6 | (data[first[more] + i] & 0x3F)
+    points[wide] = value
+    return points, at
+
+
 def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The stretches ``values[start:start + size]`` behind one another."""
     ends = np.cumsum(sizes)
     return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
 
 
+class WordMemory:
+    """Ids of words met before, found by hash; tasks that run one after another in a worker share it."""
+
+    def __init__(self):
+        self.clear()
+
+    def clear(self) -> None:
+        self.slot_hash, self.slot_entry = np.zeros(WORD_SLOTS, np.uint64), np.zeros(WORD_SLOTS, np.int64)
+        self.ids, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+
+_memories: dict[str, WordMemory] = {}
+
+
 class BytePairCodec:
     """Encoder and decoder for one byte-level BPE vocabulary; holds only arrays, so it is small to broadcast."""
 
@@ -63,83 +105,133 @@ class BytePairCodec:
         order = np.argsort(keys)
         self.pair_keys, self.pair_ranks = keys[order], order.astype(np.int64)
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._ids, self._starts, self._sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.classes = _character_classes()
+        self.fingerprint = hashlib.sha256(tokenizer_json.encode()).hexdigest()
+        self._memory = _memories.setdefault(self.fingerprint, WordMemory())
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
+        return {k: v for k, v in self.__dict__.items() if k != "_memory"}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
-        self._forget()
-
-    def merge_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words behind one another, and how many each word has. No word is empty."""
-        symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        self._memory = _memories.setdefault(self.fingerprint, WordMemory())
+
+    def word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """First byte of every word of the texts that begin at ``offsets``.
+
+        A word is a run of letters, of numbers or of other characters, with one
+        blank before it if there is one, or white space; after an apostrophe
+        the ``CONTRACTIONS`` stand alone. No word reaches over two texts, and a
+        special token is a word of its own.
+        """
+        points, at = _code_points(data)
+        kind = self.classes[points]
+        opens = np.zeros(len(data) + 1, dtype=bool)
+        opens[offsets] = True
+        whole = []
+        for token in map(str.encode, self.special):
+            found = data.tobytes().find(token) if len(token) <= len(data) else -1
+            while found >= 0:
+                end = found + len(token)
+                if not opens[found + 1:end].any():
+                    whole.append((found, end))
+                    opens[[found, end]] = True
+                found = data.tobytes().find(token, end)
+        opens = opens[at]
+        before, after = np.roll(kind, 1), np.roll(kind, -1)
+        closes = np.roll(opens, -1)
+        start = opens | (kind != before)
+        start |= (kind == SPACE) & (after != SPACE) & ~closes
+        start &= opens | (kind == SPACE) | (np.roll(points, 1) != 0x20)
+        quotes = np.flatnonzero((points == 0x27) & start & ~closes)
+        ahead = np.append(points, [0, 0, 0])
+        bounds = np.append(opens, [True, True, True])
+        for letters in CONTRACTIONS:
+            n = len(letters)
+            own = quotes[np.logical_and.reduce([(ahead[quotes + 1 + i] == ord(c)) & ~bounds[quotes + 1 + i]
+                                                for i, c in enumerate(letters)])]
+            start[own + 1] = False
+            own = own[own + n + 1 < len(start)]
+            start[own + n + 1] |= kind[own + n + 1] == LETTER
+        starts = at[start]
+        for a, b in whole:
+            starts = starts[(starts <= a) | (starts >= b)]
+        return starts
+
+    def merge_words(self, joined: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words given as bytes behind one another, and how many ids each has. No word is empty."""
+        symbols, word = self.byte_ids[joined], np.repeat(np.arange(len(lengths)), lengths)
+        last = np.append(word[:-1] != word[1:], True)
+
+        def ranks(at: np.ndarray) -> np.ndarray:
+            key = symbols[at] << 32 | symbols[np.minimum(at + 1, len(symbols) - 1)]
+            found = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
+            return np.where((self.pair_keys[found] == key) & ~last[at], self.pair_ranks[found], NO_RANK)
+
+        rank = ranks(np.arange(len(symbols)))
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):
-            key = symbols[:-1] << 32 | symbols[1:]
-            at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
-            rank = np.full(len(symbols), NO_RANK)
-            known = (self.pair_keys[at] == key) & (word[:-1] == word[1:])
-            rank[:-1][known] = self.pair_ranks[at[known]]
-            first = np.flatnonzero(np.diff(word, prepend=-1))
-            sizes = np.diff(first, append=len(word))
-            best = np.repeat(np.minimum.reduceat(rank, first), sizes)
+            first = np.flatnonzero(np.append(True, last[:-1]))
+            best = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(word)))
             over = best == NO_RANK
-            if over.any():
-                done.append((word[over], symbols[over]))
+            done.append((word[over], symbols[over]))
             hit = (rank == best) & ~over
-            if hit.any():
-                # In a run such as "aaaa" every second pair is merged, from the left.
+            # In a run such as "aaaa" every second pair is merged, from the left.
+            touching = np.flatnonzero(hit[1:] & hit[:-1])
+            if len(touching):
                 places = np.arange(len(hit))
-                before = np.maximum.accumulate(np.where(hit, -1, places))
-                hit &= (places - before) % 2 == 1
-                symbols[hit] = self.merged[rank[hit]]
+                hit &= (places - np.maximum.accumulate(np.where(hit, -1, places))) % 2 == 1
+            merged = np.flatnonzero(hit)
+            symbols[merged], last[merged] = self.merged[rank[merged]], last[merged + 1]
             keep = ~over
-            keep[1:] &= ~hit[:-1]
-            symbols, word = symbols[keep], word[keep]
+            keep[merged + 1] = False
+            new = hit.copy()
+            new[:-1] |= hit[1:]
+            symbols, word, last, rank, new = (x[keep] for x in (symbols, word, last, rank, new))
+            changed = np.flatnonzero(new)
+            rank[changed] = ranks(changed)
         owner = np.concatenate([w for w, _ in done])
         order = np.argsort(owner, kind="stable")
-        return np.concatenate([s for _, s in done])[order].astype(np.int32), np.bincount(owner, minlength=len(words))
-
-    def _learn(self, words: list[str]) -> None:
-        ids, sizes = self.merge_words([w.encode() for w in words])
-        starts = np.cumsum(sizes) - sizes + len(self._ids)
-        self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
-        self._ids = np.concatenate([self._ids, ids])
-        self._starts, self._sizes = np.concatenate([self._starts, starts]), np.concatenate([self._sizes, sizes])
+        return np.concatenate([s for _, s in done])[order].astype(np.int32), np.bincount(owner, minlength=len(lengths))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts behind one another, and where each text begins (one more entry marks the end)."""
-        if len(self._known) > KNOWN_WORDS:
-            self._forget()
-        find = regex.compile(WORD_PATTERN).findall
-        special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        words: list[str] = []
-        ends = [0]
-        for text in texts:
-            if special is not None and special.search(text):
-                for i, piece in enumerate(special.split(text)):
-                    words.extend([piece] if i % 2 else find(piece))
-            else:
-                words.extend(find(text))
-            ends.append(len(words))
+    def _learn(self, hashes: np.ndarray, joined: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge new words, remember them, and return their places in the word list."""
+        ids, sizes = self.merge_words(joined, lengths)
+        starts = np.cumsum(sizes) - sizes
+        ends = np.cumsum(lengths)
         for token, i in self.special.items():
-            if token not in self._known:
-                self._known[token] = len(self._known)
-                self._starts, self._sizes = np.append(self._starts, len(self._ids)), np.append(self._sizes, 1)
-                self._ids = np.append(self._ids, np.int32(i))
-        new = list(set(words) - self._known.keys())
-        if new:
-            self._learn(new)
-        codes = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
-        sizes = self._sizes[codes]
-        return _gather(self._ids, self._starts[codes], sizes), np.concatenate([[0], np.cumsum(sizes)])[ends]
+            for w in np.flatnonzero(lengths == len(token.encode())):
+                if joined[ends[w] - lengths[w]:ends[w]].tobytes() == token.encode():
+                    ids[starts[w]], sizes[w] = i, 1
+        entries = np.arange(len(self._memory.sizes), len(self._memory.sizes) + len(lengths))
+        self._memory.starts = np.concatenate([self._memory.starts, starts + len(self._memory.ids)])
+        self._memory.ids, self._memory.sizes = np.concatenate([self._memory.ids, ids]), np.concatenate([self._memory.sizes, sizes])
+        slots = hashes & np.uint64(WORD_SLOTS - 1)
+        self._memory.slot_hash[slots], self._memory.slot_entry[slots] = hashes, entries
+        # Two new words can share a slot; the pair of values must be of one of them.
+        self._memory.slot_hash[slots] = hashes[self._memory.slot_entry[slots] - entries[0]]
+        return entries
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts behind one another, and where each text begins (one more entry marks the end)."""
+        data, offsets = text_bytes(texts)
+        if not len(data):
+            return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
+        if len(self._memory.sizes) > WORD_SLOTS:
+            self._memory.clear()
+        starts = self.word_starts(data, offsets)
+        lengths = np.diff(starts, append=len(data))
+        hashes = span_hashes(data, starts, starts + lengths)
+        slots = hashes & np.uint64(WORD_SLOTS - 1)
+        entries = self._memory.slot_entry[slots]
+        missing = np.flatnonzero(self._memory.slot_hash[slots] != hashes)
+        if len(missing):
+            new, where, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            where = missing[where]
+            entries[missing] = self._learn(new, _gather(data, starts[where], lengths[where]), lengths[where])[which]
+        sizes = self._memory.sizes[entries]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return _gather(self._memory.ids, self._memory.starts[entries], sizes), ends[np.searchsorted(starts, offsets)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, special tokens included; bytes that are no UTF-8 become U+FFFD."""
@@ -154,12 +246,11 @@ def load_codec(tokenizer_file: str) -> BytePairCodec:
 
 def encoded_parts(codec: BytePairCodec, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """The batch in parts of about ``PART_BYTES`` of text, each with its ids and their bounds."""
-    sizes = np.array([len(t.as_buffer()) if t.is_valid else 0 for t in batch.column("text").cast(pa.large_binary())], np.int64)
-    part = np.cumsum(sizes) // PART_BYTES
+    part = text_bytes(batch.column("text"))[1][:-1] // PART_BYTES
     edges = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), batch.num_rows]
     for a, b in zip(edges, edges[1:]):
         rows = batch.slice(a, b - a)
-        yield rows, *codec.encode([t or "" for t in rows.column("text").to_pylist()])
+        yield rows, *codec.encode(rows.column("text"))
 
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:

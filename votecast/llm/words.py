@@ -124,3 +124,15 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         nxt = words.hashes[np.minimum(first + i, len(words.hashes) - 1)] if len(first) else out
         out = np.where(i < length, mix(out + nxt), out)
     return out, bounds
+
+
+# As _BYTE_VALUES, with capital letters apart from small ones.
+_EXACT_VALUES = np.random.default_rng(20240502).integers(1, 2**63, 256, dtype=np.uint64)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of bytes, capital letters kept apart; never 0."""
+    up, down = _powers(max(SLICE_BYTES * 2, 1 << len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_EXACT_VALUES[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts]) | np.uint64(1 << 63)
