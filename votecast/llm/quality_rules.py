@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from votecast.llm.columns import computed_once
+
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 RUN = 3
@@ -41,11 +43,6 @@ def rule_bits(names: tuple[str, ...]) -> int:
     return sum(1 << places[n] for n in names)
 
 
-def computed_once(*columns: Column) -> list[Column]:
-    """The columns, out of the optimizer's reach: a filter on them would else be moved below and compute them again."""
-    return [F.inline(F.array(F.struct(*columns)))]
-
-
 def _with_repeated_run_words(rows: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words that lie in a run of ``RUN`` words found at least twice in the text.
 
