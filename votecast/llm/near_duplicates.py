@@ -39,7 +39,7 @@ CHUNK = 4
 MISS = 1e-7
 SKETCH = "doc_id long, n_shingles long, set_id long, signature array<int>, keys array<long>"
 SHINGLE_BLOCK = 1 << 17
-RARITY_SLOTS = 1 << 20
+RARITY_SLOTS = 1 << 16
 
 
 def chunks_for(similarity: float) -> int:
@@ -170,9 +170,9 @@ def _pairs_across_groups(sets: DataFrame, similarity: float) -> DataFrame:
     carry their own changes do not meet through what they all share.
     """
     slots = (sets.select(F.explode("shingles").alias("s")).groupBy(F.col("s").bitwiseAND(RARITY_SLOTS - 1).alias("slot"))
-             .count().toPandas())
+             .count().toArrow())
     counts = np.zeros(RARITY_SLOTS, np.int64)
-    counts[slots["slot"].to_numpy(np.int64)] = slots["count"].to_numpy(np.int64)
+    counts[slots["slot"].to_numpy()] = slots["count"].to_numpy()
     heads = materialize(sets.mapInArrow(_rare_shingles(counts, similarity),
                                         "doc_id long, component long, n long, left long, shingle long"))
     percent = round(similarity * 100)
