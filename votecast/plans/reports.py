@@ -18,7 +18,7 @@ from votecast.functions.constants import DEFAULT_LOGO, SCORING_SEASON
 from votecast.operators.allocation import award_top_places, top_totals
 from votecast.operators.scaling import scale_within_groups
 from votecast.plans.features import backfill_fantasy, feature_table, regular_season
-from votecast.session import work_dir
+from votecast.session import input_fingerprint, stable_dir
 from votecast.sources.sinks import read_csv_folder, write_csv_folder
 from votecast.sources.tables import read_current_feed, read_table
 
@@ -105,10 +105,16 @@ def export_votes(votes: DataFrame, path: str) -> DataFrame:
     return read_csv_folder(votes.sparkSession, path, votes.schema)
 
 
+EXPORT_INPUTS = ["player_match_stats", "reviewed_votes"]
+
+
 def export_final_votes(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Write the resolved 2021 votes as CSV and return the rows read back from the files."""
+    """Write the resolved 2021 votes as CSV and return the rows read back from the files.
+
+    Without ``path`` they go to one folder per set of input files, which a later run replaces.
+    """
     return export_votes(resolved_reviewed_votes(spark, tables_dir),
-                        path or work_dir(spark, "final_votes"))
+                        path or stable_dir(spark, f"final-votes-{input_fingerprint(spark, tables_dir, EXPORT_INPUTS)}"))
 
 
 def vote_totals(votes: DataFrame) -> DataFrame:
