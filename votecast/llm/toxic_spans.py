@@ -29,13 +29,26 @@ WEIGHT_SLOTS = 1 << 22
 BLOCK = 128
 SEED_SHARE = 0.95
 PART_ROWS = 1000
+FIT_PART_ROWS = 250
 
 
 def word_features(texts: pa.Array) -> tuple[object, np.ndarray]:
     """The words of the texts, and per word its weight slots: the whole word and its first bytes."""
     words, heads = split_words(texts, PREFIXES)
-    keys = np.stack([words.hashes, *heads])
-    return words, (keys & np.uint64(WEIGHT_SLOTS - 1)).astype(np.int64)
+    slots = np.empty((1 + len(heads), len(words.hashes)), np.int32)
+    for row, keys in zip(slots, [words.hashes, *heads]):
+        row[:] = keys & np.uint64(WEIGHT_SLOTS - 1)
+    return words, slots
+
+
+def _sample_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Weight slots of all words and the bounds of each text, read in parts so that little but the slots is held."""
+    slots, sizes = [np.empty((1 + len(PREFIXES), 0), np.int32)], [np.zeros(1, np.int64)]
+    for at in range(0, len(texts), FIT_PART_ROWS):
+        words, part = word_features(texts.slice(at, FIT_PART_ROWS))
+        slots.append(part)
+        sizes.append(np.diff(words.bounds))
+    return np.concatenate(slots, axis=1), np.cumsum(np.concatenate(sizes))
 
 
 def _messages(weight: np.ndarray, opens: np.ndarray, start: float, step: np.ndarray) -> np.ndarray:
@@ -71,7 +84,7 @@ class ToxicSpanModel:
 
     def odds(self, slots: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Own odds of each word, its forward odds, and its backward odds."""
-        own = np.exp(np.clip(self.weights[slots].sum(axis=0) + self.bias, -30, 30))
+        own = np.exp(np.clip(sum(self.weights[row] for row in slots) + self.bias, -30, 30))
         opens, closes = np.zeros(len(own) + 1, dtype=bool), np.zeros(len(own) + 1, dtype=bool)
         opens[bounds[:-1]], closes[bounds[1:]] = True, True
         step = np.exp(self.step)
@@ -105,27 +118,26 @@ def seed_labels(slots: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> tup
     occur. Also returns the slots of features in so many documents; rarer ones get no weight.
     """
     document = np.repeat(np.arange(len(toxic)), np.diff(bounds))
-    counts = np.zeros((2, WEIGHT_SLOTS))
+    counts = np.zeros((2, WEIGHT_SLOTS), np.int32)
     for row in slots:
         pairs = np.unique(document * WEIGHT_SLOTS + row)
         for label in (0, 1):
             counts[label] += np.bincount(pairs[toxic[pairs // WEIGHT_SLOTS] == label] % WEIGHT_SLOTS, minlength=WEIGHT_SLOTS)
-    enough = np.log(np.count_nonzero(counts.sum(axis=0)) + 1) / -np.log(toxic.mean())
-    enough = max(3, enough)
-    telling = (counts[1] >= enough) & (counts[1] >= SEED_SHARE * counts.sum(axis=0))
-    return telling[slots].any(axis=0) & (toxic[document] == 1), np.flatnonzero(counts.sum(axis=0) >= enough)
+    both = counts[0] + counts[1]
+    enough = max(3, np.log(np.count_nonzero(both) + 1) / -np.log(toxic.mean()))
+    telling = (counts[1] >= enough) & (counts[1] >= SEED_SHARE * both)
+    return telling[slots].any(axis=0) & (toxic[document] == 1), np.flatnonzero(both >= enough)
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, passes: int = 30, rate: float = 0.5, penalty: float = 1e-3) -> ToxicSpanModel:
     """Fit the chain by gradient steps on its likelihood, then the document weights by Newton steps."""
     model = ToxicSpanModel()
-    words, slots = word_features(texts)
-    bounds = words.bounds
-    if not len(words.hashes) or toxic.min() == toxic.max():
+    slots, bounds = _sample_features(texts)
+    if not slots.shape[1] or toxic.min() == toxic.max():
         return model
     labels, used = seed_labels(slots, bounds, toxic)
     labels = labels.astype(np.float64)
-    compact = np.zeros(WEIGHT_SLOTS, np.int64)
+    compact = np.zeros(WEIGHT_SLOTS, np.int32)
     compact[used] = np.arange(1, len(used) + 1)
     slots, size = compact[slots], len(used) + 1
     model.weights = np.zeros(size)
@@ -145,11 +157,10 @@ def fit(texts: pa.Array, toxic: np.ndarray, passes: int = 30, rate: float = 0.5,
         model.weights += rate * slope / np.sqrt(past)
         past_bias += error.sum() ** 2
         model.bias += rate * error.sum() / np.sqrt(past_bias)
-        after = own[here] * backward[here]
-        step = np.exp(model.step)
-        joint = np.stack([np.full(len(here), step[0, 0]), step[0, 1] * after,
-                          step[1, 0] * forward[here - 1], step[1, 1] * forward[here - 1] * after])
-        slope = went - (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2) - penalty * model.step
+        before, after, step = forward[here - 1], own[here] * backward[here], np.exp(model.step)
+        share = 1 / (step[0, 0] + step[0, 1] * after + before * (step[1, 0] + step[1, 1] * after))
+        expected = step * np.array([[share.sum(), share @ after], [share @ before, (share * before) @ after]])
+        slope = went - expected - penalty * model.step
         past_step += slope**2
         model.step += 0.1 * rate * slope / np.sqrt(past_step)
     x = model.document_features(model.marginals(slots, bounds), bounds)
