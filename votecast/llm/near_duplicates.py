@@ -196,12 +196,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
     """
     chunks = chunks_for(similarity)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketches = materialize(texts.mapInArrow(_sketcher(words, chunks), SKETCH))
+    sketches = materialize(texts.mapInArrow(_sketcher(words, chunks), SKETCH).withColumn("row", F.monotonically_increasing_id()))
 
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
-    nodes = materialize(filled.groupBy("set_id", "n_shingles")
-                        .agg(F.min_by(F.struct("doc_id", "signature", "keys"), "doc_id").alias("r"))
-                        .select("set_id", "n_shingles", "r.*"))
+    # One row stands for each set. Signatures are looked up afterwards, so that only numbers are grouped.
+    first_rows = filled.groupBy("set_id", "n_shingles").agg(F.min_by("row", "doc_id").alias("row")).select("row")
+    nodes = materialize(filled.join(first_rows, "row", "left_semi").select("set_id", "n_shingles", "doc_id", "signature", "keys"))
     members = nodes.select(F.explode("keys").alias("key"), "doc_id")
     shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     met = materialize(members.join(shared, "key"))
