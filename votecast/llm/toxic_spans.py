@@ -28,8 +28,7 @@ PREFIXES = (4, 5, 6, 7)
 WEIGHT_SLOTS = 1 << 22
 BLOCK = 128
 SEED_SHARE = 0.95
-PART_ROWS = 1000
-FIT_PART_ROWS = 250
+PART_ROWS = 250
 
 
 def word_features(texts: pa.Array) -> tuple[object, np.ndarray]:
@@ -44,8 +43,8 @@ def word_features(texts: pa.Array) -> tuple[object, np.ndarray]:
 def _sample_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Weight slots of all words and the bounds of each text, read in parts so that little but the slots is held."""
     slots, sizes = [np.empty((1 + len(PREFIXES), 0), np.int32)], [np.zeros(1, np.int64)]
-    for at in range(0, len(texts), FIT_PART_ROWS):
-        words, part = word_features(texts.slice(at, FIT_PART_ROWS))
+    for at in range(0, len(texts), PART_ROWS):
+        words, part = word_features(texts.slice(at, PART_ROWS))
         slots.append(part)
         sizes.append(np.diff(words.bounds))
     return np.concatenate(slots, axis=1), np.cumsum(np.concatenate(sizes))
