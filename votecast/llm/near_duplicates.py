@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from votecast.llm.components import connected_components
@@ -39,7 +39,6 @@ CHUNK = 4
 MISS = 1e-7
 SKETCH = "doc_id long, n_shingles long, set_id long, signature array<int>, keys array<long>"
 SHINGLE_BLOCK = 1 << 17
-RARITY_SLOTS = 1 << 16
 
 
 def chunks_for(similarity: float) -> int:
@@ -136,28 +135,17 @@ def _ordered_pairs(x: str, y: str) -> list:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
-def _rare_shingles(counts: np.ndarray, similarity: float):
-    """The rarest shingles of each set, enough that two similar sets must share one of them."""
-    percent = round(similarity * 100)
+def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each set, enough that two similar sets must share one; those of a single set are left out.
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, ends = batch.column("shingles").flatten().to_numpy(), batch.column("shingles").offsets.to_numpy()
-            ends = ends - ends[0]
-            heads = []
-            for a, b in zip(ends, ends[1:]):
-                own = values[a:b]
-                first = len(own) - -(-percent * len(own) // 100) + 1
-                heads.append(own[np.lexsort((own, counts[own & (len(counts) - 1)]))[:first]])
-            taken = np.array([len(x) for x in heads], np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch.column("doc_id").to_numpy(), taken)),
-                 pa.array(np.repeat(batch.column("component").to_numpy(), taken)),
-                 pa.array(np.repeat(np.diff(ends).astype(np.int64), taken)),
-                 pa.array(np.repeat(np.diff(ends), taken) - np.concatenate([np.arange(x) for x in taken])),
-                 pa.array(np.concatenate(heads))],
-                names=["doc_id", "component", "n", "left", "shingle"])
-    return rarest
+    ``left`` counts the shingle and all more frequent ones of its set of ``n``.
+    """
+    items = sets.select("row", "doc_id", "component", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = items.groupBy("shingle").agg(F.count(F.lit(1)).alias("found")).where("found > 1")
+    rarest_first = Window.partitionBy("row").orderBy(F.coalesce("found", F.lit(1)), "shingle")
+    return (items.join(shared, "shingle", "left").withColumn("left", F.col("n") - F.row_number().over(rarest_first) + 1)
+            .where((F.col("found") > 1) & (100 * F.col("left") >= round(similarity * 100) * F.col("n")))
+            .select("doc_id", "component", "n", "left", "shingle"))
 
 
 def _pairs_across_groups(sets: DataFrame, similarity: float) -> DataFrame:
@@ -166,15 +154,9 @@ def _pairs_across_groups(sets: DataFrame, similarity: float) -> DataFrame:
     Sorted by any one order, two similar sets share one of their first
     ``n - ceil(similarity * n) + 1`` shingles, and from their first shared one on
     both have as many ``left`` as they must share. Rare shingles come first here,
-    by counts in ``RARITY_SLOTS`` hash slots, so copies of one text that each
-    carry their own changes do not meet through what they all share.
+    so copies of one text that each carry their own changes do not meet through what they all share.
     """
-    slots = (sets.select(F.explode("shingles").alias("s")).groupBy(F.col("s").bitwiseAND(RARITY_SLOTS - 1).alias("slot"))
-             .count().toArrow())
-    counts = np.zeros(RARITY_SLOTS, np.int64)
-    counts[slots["slot"].to_numpy()] = slots["count"].to_numpy()
-    heads = materialize(sets.mapInArrow(_rare_shingles(counts, similarity),
-                                        "doc_id long, component long, n long, left long, shingle long"))
+    heads = materialize(_rare_shingles(sets, similarity))
     percent = round(similarity * 100)
     x, y = heads.alias("x"), heads.alias("y")
     return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
@@ -215,7 +197,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
 
     def shingle_sets(ids: DataFrame) -> DataFrame:
         return materialize(texts.join(ids, "doc_id", "left_semi")
-                           .mapInArrow(_shingle_sets(words), "doc_id long, shingles array<long>"))
+                           .mapInArrow(_shingle_sets(words), "doc_id long, shingles array<long>")
+                           .withColumn("row", F.monotonically_increasing_id()))
 
     links = materialize(_confirmed(first, shingle_sets(first.select(F.explode(F.array("a", "b")).alias("doc_id"))
                                                        .distinct()), similarity))
