@@ -140,12 +140,12 @@ def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
 
     ``left`` counts the shingle and all more frequent ones of its set of ``n``.
     """
-    items = sets.select("row", "doc_id", "component", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    items = sets.select("row", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
     shared = items.groupBy("shingle").agg(F.count(F.lit(1)).alias("found")).where("found > 1")
     rarest_first = Window.partitionBy("row").orderBy(F.coalesce("found", F.lit(1)), "shingle")
     return (items.join(shared, "shingle", "left").withColumn("left", F.col("n") - F.row_number().over(rarest_first) + 1)
             .where((F.col("found") > 1) & (100 * F.col("left") >= round(similarity * 100) * F.col("n")))
-            .select("doc_id", "component", "n", "left", "shingle"))
+            .join(sets.select("row", "doc_id", "component"), "row").select("doc_id", "component", "n", "left", "shingle"))
 
 
 def _pairs_across_groups(sets: DataFrame, similarity: float) -> DataFrame:
