@@ -34,6 +34,24 @@ def test_base_scores(spark, small_dir, monkeypatch, heavy):
         assert r.score < 0
 
 
+@pytest.mark.parametrize("heavy", [0, 50, 1 << 20])
+def test_every_pair_counts(spark, monkeypatch, heavy):
+    monkeypatch.setattr(lm, "HEAVY", heavy)
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{int(n)}" for n in rng.zipf(1.3, 60) if n < 10**6) for _ in range(200)]
+    rows = lm.language_model_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") >= 150).collect()
+    lines = [["<start>", *t.split(), "<end>"] for t in texts]
+    word, pair = Counter(w for x in lines[:150] for w in x), Counter(p for x in lines[:150] for p in zip(x, x[1:]))
+    total = sum(word.values()) - 150 + 1
+    for r in rows:
+        want = 0.0
+        for a, b in zip(lines[r.doc_id], lines[r.doc_id][1:]):
+            alone = max(word[b], 1) / total
+            want += math.log10(0.9 * pair[a, b] / word[a] + 0.1 * alone if word[a] else alone)
+        # Counts in the filter are rounded to the mean of their level; without it all are exact.
+        assert r.score == pytest.approx(want, rel=0.05 if heavy else 1e-6)
+
+
 def test_better_than_single_words(spark, medium_dir):
     scores = lm.held_out_scores(spark, medium_dir)
     r = scores.where("held_out").agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()

@@ -1,16 +1,18 @@
 """Language-model scores from a log-frequency Bloom filter of n-gram counts.
 
-Word and word-pair counts of all training texts are summed by Spark. What is
-sent to the workers is bounded: only n-grams that make up at least
-1 / ``HEAVY`` of all tokens are kept, of which there can be ``HEAVY`` per order at most.
-The filter holds, for an n-gram of quantised log count q, the entries
-(n-gram, 1) to (n-gram, q), so a count is read back by membership probes until
-one fails. A pair's probability is its own share of the first word's
-occurrences, backed off to the single word for the rest.
-
-For comparison every text also gets its exact add-half unigram score. Counts of
-common words come from the bounded table; the other words are joined with the
-full count table, which is never collected.
+Word and word-pair counts of all training texts are summed by Spark, and every
+one of them takes part in the scores. What is sent to the workers is bounded:
+exact counts of the most frequent words and a filter of the most frequent pairs,
+at most ``HEAVY`` of each. The filter holds, for a pair of quantised log count q,
+the entries (pair, 1) to (pair, q), so a count is read back by membership probes
+until one fails. All other words and pairs are joined with the full count
+tables, which are never collected.
+
+A pair's probability is its share of the first word's occurrences, mixed with
+the single word's own share of all tokens. As a pair that was never seen adds
+nothing to the mix, a text's score is the sum of its single words' parts and of
+what each seen pair adds. For comparison every text also gets its exact add-half
+unigram score.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votecast.llm.words import mix, split_words
-from votecast.session import materialize
+from votecast.session import work_dir
 
 HEAVY = 1 << 20
 HASHES = 4
@@ -88,37 +90,32 @@ class CountFilter:
         return self.means[level]
 
 
-class BackoffModel:
-    """Smoothed pair probabilities whose counts all come from one ``CountFilter``."""
+def _common(counts: DataFrame, least: int = 1) -> tuple[np.ndarray, np.ndarray, int]:
+    """Keys and counts of the most frequent n-grams, sorted by key, and the count they all reach.
 
-    CONTEXT = np.uint64(0xA24BAED4963EE407)
+    That count is the lowest power of two, from ``least`` on, that at most ``HEAVY`` n-grams reach.
+    """
+    sizes = counts.groupBy(F.length(F.bin("n")).alias("bits")).count().collect()
+    while sum(r["count"] for r in sizes if r.bits >= least.bit_length()) > HEAVY:
+        least *= 2
+    rows = counts.where(F.col("n") >= least).toArrow()
+    keys, n = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], n[order], least
 
-    def __init__(self, words: tuple[np.ndarray, np.ndarray], pairs: tuple[np.ndarray, np.ndarray],
-                 contexts: tuple[np.ndarray, np.ndarray], unit: int, total: int, distinct: int):
-        keys = np.concatenate([words[0], pairs[0], contexts[0] ^ self.CONTEXT])
-        self.filter = CountFilter(keys, np.concatenate([words[1], pairs[1], contexts[1]]), unit)
-        self.total = total + 1
-        # What the common words leave is shared evenly by all others, unseen ones counting as one.
-        self.other = (total - int(words[1].sum()) + 1) / (distinct - len(words[0]) + 1)
 
-    def log10(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it."""
-        known, place = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        single, followed = self.filter.counts(known), self.filter.counts(known ^ self.CONTEXT)
-        word, context = place[:len(tokens)], place[len(tokens):]
-        alone = np.where(single > 0, single, self.other)[word] / self.total
-        pair = self.filter.counts(pair_keys(before, tokens))
-        seen = np.maximum(np.maximum(single, followed)[context], np.maximum(pair, 1))
-        share = DISCOUNT * np.minimum(followed[context] / seen, 1)
-        return np.log10(DISCOUNT * pair / seen * (share > 0) + (1 - share) * alone)
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet, which takes a third of a checkpoint's room for such long tables."""
+    path = work_dir(df.sparkSession, "language-model")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _heavy(counts: DataFrame, unit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of at least ``unit``, sorted by key; at most ``HEAVY`` rows by the choice of ``unit``."""
-    rows = counts.where(F.col("n") >= unit).toArrow()
-    keys, n = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], n[order]
+def _lists(bounds: np.ndarray, chosen: np.ndarray, **columns: np.ndarray) -> pa.ListArray:
+    """Per text, a list of structs with the columns' values at the chosen tokens."""
+    ends = np.concatenate([[0], np.cumsum(chosen)])[bounds]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                    pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], names=list(columns)))
 
 
 def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -138,61 +135,84 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in batches:
             yield _counted(token_stream(batch.column("text"))[0])
 
-    words = materialize(training.mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    unit = total // HEAVY + 1
-    common = _heavy(words, unit)
-    shared_common = spark.sparkContext.broadcast(common)
-
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = np.append(shared_common.value[0], TEXT_START)
         for batch in batches:
             tokens, before, _ = token_stream(batch.column("text"))
-            # A pair is no more frequent than each of its words.
-            both = np.isin(tokens, keys) & np.isin(before, keys)
-            pair, first, n = np.unique(pair_keys(before[both], tokens[both]), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(before[both][first].view(np.int64)),
-                                              pa.array(n)], names=["key", "context", "n"])
-
-    pairs = materialize(training.mapInArrow(count_pairs, "key long, context long, n long")
-                        .groupBy("key").agg(F.first("context").alias("context"), F.sum("n").alias("n"))
-                        .where(F.col("n") >= unit))
-    contexts = pairs.groupBy(F.col("context").alias("key")).agg(F.sum("n").alias("n"))
-    model = spark.sparkContext.broadcast(BackoffModel(common, _heavy(pairs, unit), _heavy(contexts, unit), unit, total, distinct))
+            yield _counted(pair_keys(before, tokens))
+
+    words = _stored(training.mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    total, distinct, starts = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
+                                        F.coalesce(F.sum(F.when(F.col("key") == int(TEXT_END), F.col("n"))), F.lit(0))).first()
+    pairs = _stored(training.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    *common, least = _common(words)
+    # A pair is no more frequent than each of its words, so those in the filter have common words only.
+    shared = spark.sparkContext.broadcast((*common, CountFilter(*_common(pairs, least))))
+    # What one occurrence of a pair adds, relative to the single word's part, times the counts of both words.
+    gain = DISCOUNT / (1 - DISCOUNT) * (total + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = shared_common.value
+        keys, counts, frequent = shared.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for at in range(0, batch.num_rows, PART_ROWS):
                 part = batch.slice(at, PART_ROWS)
                 tokens, before, bounds = token_stream(part.column("text"))
                 distinct_tokens, place = np.unique(tokens, return_inverse=True)
-                found = np.minimum(np.searchsorted(keys, distinct_tokens), max(len(keys) - 1, 0))
-                known = keys[found] == distinct_tokens if len(keys) else np.zeros(len(distinct_tokens), bool)
-                value = np.zeros(len(distinct_tokens))
-                value[known] = np.log10(counts[found[known]] + 0.5)
-                other = ~known[place]
-                others = np.concatenate([[0], np.cumsum(other)])[bounds]
+                n = np.zeros(len(distinct_tokens), np.int64)
+                if len(keys):
+                    found = np.minimum(np.searchsorted(keys, distinct_tokens), len(keys) - 1)
+                    n = np.where(keys[found] == distinct_tokens, counts[found], 0)
+                n = n[place]
+                n_before = np.roll(n, 1)
+                n_before[bounds[:-1]] = starts
+                pair, both = pair_keys(before, tokens), (n > 0) & (n_before > 0)
+                seen, base, value = np.zeros(len(tokens)), np.zeros(len(tokens)), np.zeros(len(tokens))
+                seen[both] = frequent.counts(pair[both])
+                base[n > 0] = np.log10(n[n > 0] + 0.5)
+                value[both] = np.log10(DISCOUNT * np.minimum(seen[both] / n_before[both], 1) + (1 - DISCOUNT) * n[both] / (total + 1))
+                unsure, rare = both & (seen == 0), ~both
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(row, row + part.num_rows)), part.column("doc_id"), part.column("held_out"),
-                     pa.array(np.diff(bounds)), pa.array(np.add.reduceat(value[place], bounds[:-1])),
-                     pa.array(np.add.reduceat(model.value.log10(before, tokens), bounds[:-1])),
-                     pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(tokens[other].view(np.int64)))],
-                    names=["row", "doc_id", "held_out", "n_tokens", "common_part", "score", "others"])
+                     pa.array(np.diff(bounds)), pa.array(np.add.reduceat((n > 0).astype(np.int64), bounds[:-1])),
+                     pa.array(np.add.reduceat(base, bounds[:-1])), pa.array(np.add.reduceat(value, bounds[:-1])),
+                     _lists(bounds, unsure, pair=pair[unsure].view(np.int64),
+                            gain=(gain / n[unsure] / n_before[unsure]).astype(np.float32)),
+                     _lists(bounds, rare, pair=pair[rare].view(np.int64), word=tokens[rare].view(np.int64), n=n[rare],
+                            before=before[rare].view(np.int64), n_before=n_before[rare])],
+                    names=["row", "doc_id", "held_out", "n_tokens", "n_common", "common_base", "common_score", "unsure", "rare"])
                 row += part.num_rows
 
-    scored = materialize(texts.mapInArrow(
-        score, "row long, doc_id long, held_out boolean, n_tokens long, common_part double, score double, others array<long>"))
-    rare = (scored.select("row", F.explode("others").alias("key")).join(words, "key", "left").groupBy("row")
-            .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_part"), F.count("n").alias("rare_known")))
+    scored = _stored(texts.mapInArrow(
+        score, "row long, doc_id long, held_out boolean, n_tokens long, n_common long, common_base double, common_score double, "
+               "unsure array<struct<pair:long,gain:float>>, rare array<struct<pair:long,word:long,n:long,before:long,n_before:long>>"))
+
+    def with_count(rows: DataFrame, word: str, n: str) -> DataFrame:
+        """Fill in ``n`` where it is 0. Other rows look for their pair's key, which no word has, so that they spread evenly."""
+        counted = words.select(F.col("key").alias("found_key"), F.col("n").alias("found"))
+        rows = rows.withColumn("sought", F.when(F.col(n) == 0, F.col(word)).otherwise(F.col("pair")))
+        return (rows.join(counted, F.col("sought") == F.col("found_key"), "left")
+                .withColumn(n, F.when(F.col(n) == 0, F.coalesce("found", F.lit(0))).otherwise(F.col(n)))
+                .drop("sought", "found_key", "found"))
+
+    rare = scored.select("row", F.explode("rare").alias("r")).select("row", "r.*", (F.col("r.n") == 0).alias("new"))
+    rare = with_count(with_count(rare, "word", "n"), "before", "n_before")
+    # An unseen word counts as one; after an unseen word only the single word's share is left.
+    single = F.greatest("n", F.lit(1))
+    by_word = rare.groupBy("row").agg(
+        F.sum(F.when(F.col("new"), F.log10(F.col("n") + 0.5)).otherwise(0.0)).alias("rare_base"),
+        F.count_if(F.col("new") & (F.col("n") > 0)).alias("n_rare"),
+        F.sum(F.log10(F.when(F.col("n_before") > 0, 1 - DISCOUNT).otherwise(1.0) * single / (total + 1))).alias("rare_score"))
+    by_pair = (scored.select("row", F.explode("unsure").alias("u")).select("row", "u.*")
+               .union(rare.where("n > 0 and n_before > 0").select("row", "pair", (gain / F.col("n") / F.col("n_before")).cast("float")))
+               .join(pairs, F.col("pair") == F.col("key")).groupBy("row")
+               .agg(F.sum(F.log10(1 + F.col("n") * F.col("gain"))).alias("pair_score")))
     scale = float(np.log10(total + 0.5 * (distinct + 1)))
-    return (scored.join(rare, "row", "left")
-            .select("doc_id", "held_out", "n_tokens",
-                    (F.col("n_tokens") - F.size("others") + F.coalesce("rare_known", F.lit(0))).cast("long").alias("n_known"),
+    part = {name: F.coalesce(name, F.lit(0)) for name in ("n_rare", "rare_base", "rare_score", "pair_score")}
+    return (scored.drop("unsure", "rare").join(by_word, "row", "left").join(by_pair, "row", "left")
+            .select("doc_id", "held_out", "n_tokens", (F.col("n_common") + part["n_rare"]).cast("long").alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("common_part") + F.coalesce("rare_part", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"),
-                    "score"))
+                    (F.col("common_base") + part["rare_base"] - F.col("n_tokens") * scale).alias("base_score"),
+                    (F.col("common_score") + part["rare_score"] + part["pair_score"]).alias("score")))
 
 
 def held_out_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
