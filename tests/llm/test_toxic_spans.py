@@ -61,3 +61,18 @@ def test_odd_rows(spark):
         found = [(r.text or "").encode()[s.start:s.stop].decode() for s in r.toxic_spans]
         assert bool(found) == ("zorg" in (r.text or "")) and all("zorg" in f for f in found)
     assert toxicity(docs.limit(0), ToxicSpanModel()).count() == 0
+
+
+def test_rare_toxic_documents_are_learnt(spark):
+    # Made-up insults in one of 500 texts, far fewer than a plain sample of 200 rows would hold.
+    rows = [(i, f"quiet words number {i} " + ("you zorgling fool" if i % 500 == 0 else "and so on"), int(i % 500 == 0)) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity(docs, fit_sample(docs, docs, sample_rows=200)).collect()
+    assert all((r.toxicity >= 0.3) == (r.toxic == 1) for r in scored)
+
+
+def test_nothing_learnt_keeps_documents(spark):
+    docs = spark.createDataFrame([(i, f"quiet words number {i}") for i in range(20)], "doc_id long, text string")
+    for label in ("0", "1", "null"):
+        model = fit_sample(docs, docs.selectExpr("doc_id", f"cast({label} as int) as toxic"))
+        assert toxicity(docs, model).where("toxicity < 0.3").count() == 20

@@ -73,13 +73,16 @@ def _messages(weight: np.ndarray, opens: np.ndarray, start: float, step: np.ndar
 
 
 class ToxicSpanModel:
-    """Weights of the chain, and of the document features that make a score of its marginals."""
+    """Weights of the chain, and of the document features that make a score of its marginals.
+
+    Until it is fitted, a model finds no text toxic.
+    """
 
     def __init__(self):
         self.weights = np.zeros(WEIGHT_SLOTS, np.float32)
         self.bias, self.start = -4.0, 0.0
         self.step = np.zeros((2, 2))
-        self.document = np.zeros(4)
+        self.document = np.array([-30.0, 0.0, 0.0, 0.0])
 
     def odds(self, slots: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Own odds of each word, its forward odds, and its backward odds."""
@@ -163,6 +166,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, passes: int = 30, rate: float = 0.5,
         past_step += slope**2
         model.step += 0.1 * rate * slope / np.sqrt(past_step)
     x = model.document_features(model.marginals(slots, bounds), bounds)
+    model.document = np.zeros(len(x))
     for _ in range(50):
         p = model.scores(x)
         # Never flatter than at 2 percent, so that no step runs away.
@@ -176,14 +180,25 @@ def fit(texts: pa.Array, toxic: np.ndarray, passes: int = 30, rate: float = 0.5,
 def fit_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, longest: int = 60_000) -> ToxicSpanModel:
     """Fit on at most ``sample_rows`` labelled documents of at most ``longest`` characters, chosen by a hash of their ids.
 
-    These two bounds limit what reaches the driver. Rows without a text or a 0/1 label are left out.
+    These two bounds limit what reaches the driver. Each label gets half of the
+    rows, or more if the other has fewer, so that rare toxic documents are learnt
+    from; the scores are then corrected for the shares of the labels among all
+    labelled documents. Rows without a text or a 0/1 label are left out. Without
+    documents of both labels nothing can be learnt.
     """
-    chosen = (docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.length("text") <= longest)
-              .join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)"), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "text", "toxic").limit(sample_rows).select("text", "toxic").toArrow())
-    if not chosen.num_rows:
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    known = {r.toxic: r["count"] for r in docs.select("doc_id").join(labels, "doc_id").groupBy("toxic").count().collect()}
+    if len(known) < 2:
         return ToxicSpanModel()
-    return fit(chosen["text"].combine_chunks(), chosen["toxic"].to_numpy())
+    usable = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.length("text") <= longest)
+    chosen = [usable.join(labels.where(F.col("toxic") == label), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+              .limit(sample_rows - min(known[1 - label], sample_rows // 2)).select("text").toArrow()["text"] for label in (0, 1)]
+    clean, toxic = (len(texts) for texts in chosen)
+    if not clean or not toxic:
+        return ToxicSpanModel()
+    model = fit(pa.chunked_array([*chosen[0].chunks, *chosen[1].chunks]).combine_chunks(), np.repeat([0, 1], [clean, toxic]))
+    model.document[0] += np.log(known[1] / known[0] * clean / toxic)
+    return model
 
 
 def toxicity(docs: DataFrame, model: ToxicSpanModel) -> DataFrame:
