@@ -19,7 +19,7 @@ from votecast.llm.near_duplicates import near_duplicate_groups
 from votecast.llm.packing import pack_documents
 from votecast.llm.quality_rules import passes, quality_ledger
 from votecast.llm.toxic_spans import fit_sample, toxicity
-from votecast.session import work_dir
+from votecast.session import materialize, work_dir
 
 TOXIC_FROM = 0.3
 
@@ -37,10 +37,19 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of every group of near-duplicates."""
-    groups = near_duplicate_groups(docs)
-    copies = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row, the one with the smallest id, of every group of near-duplicates.
+
+    Rows are told apart by all their columns, so copies that repeat an id or have
+    none are found too. Of rows equal in every column one is kept.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    rows = keyed.groupBy("_row").agg(F.first("doc_id").alias("id"), F.count(F.lit(1)).alias("_times"))
+    groups = near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows, "_row").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "_row", "_times")).alias("best"))
+            .select("best._row", "best._times"))
+    found = keyed.join(materialize(kept), "_row")
+    return found.where("_times = 1").union(found.where("_times > 1").dropDuplicates(["_row"])).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -22,6 +22,15 @@ def test_stages(spark, medium_dir):
     assert len(set(kept)) == len(kept)
 
 
+def test_copies_with_one_id_or_none(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(3, text, "a"), (3, text, "a"), (3, text, "b"), (None, text, "a"), (None, text, "c"), (5, text, "a"),
+            (None, "another text without an id", "a"), (None, "another text without an id", "a"), (7, "the last one", "a"), (8, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, text), rows[6][:2], rows[8][:2], rows[9][:2]]))
+
+
 def test_run_packs_what_is_kept(spark, small_dir):
     rows = corpus_pipeline.run(spark, small_dir).select("doc_id", "length", "doc_tokens").collect()
     assert rows and sum(r.length for r in rows) == sum({r.doc_id: r.doc_tokens for r in rows}.values())
