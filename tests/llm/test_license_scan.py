@@ -33,3 +33,25 @@ def test_suppression(spark):
     assert [",".join(r.labels) for r in license_mentions(docs).orderBy("doc_id").collect()] == list(cases.values())
     assert len(signature_rules()) > 300
     assert license_mentions(docs.limit(0)).count() == 0
+
+
+def test_common_mentions(spark):
+    cases = {"SPDX-License-Identifier: Apache-2.0": "apache-2", "SPDX-License-Identifier: MIT": "mit", "GPL-3.0-or-later": "gpl-3",
+             "BSD-3-Clause": "bsd-3-clause", "CC BY 4.0": "cc-by", "Apache-2.0 OR MIT": "apache-2,mit",
+             "LGPL-2.1+": "lgpl-2.1", "AGPLv3": "agpl-3",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+             "Permission is hereby granted, free of charge, to any person or organization\nobtaining a copy of": "boost",
+             "Redistribution and use in source and binary forms, with or without": "bsd",
+             "you may not use this file except in compliance with the License.": "apache-2",
+             "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa", "A fair report on ruby prices from MIT.": ""}
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    assert [",".join(r.labels) for r in license_mentions(docs).orderBy("doc_id").collect()] == list(cases.values())
+
+
+def test_every_rule_finds_its_phrase(spark):
+    rules = signature_rules()
+    assert len({phrase for _, _, phrase, *_ in rules}) == len(rules)
+    # The first character of each set stands for the set.
+    texts = [(i, re.sub(r"\[(.).*?\]", r"\1", rule[2])) for i, rule in enumerate(rules)]
+    found = {r.doc_id: r.labels for r in license_mentions(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert [rules[i][:3] for i in found if rules[i][0] not in found[i]] == []
