@@ -39,6 +39,15 @@ def test_matches_brute_force(spark, monkeypatch, shard_rows):
     assert got == brute_force(rows, lambda i: i % 50 == 0, 5)
 
 
+def test_large_components(spark):
+    rows = [(0, [2.0**20, 1.0]), (50, [1.1e7, -3.0]), (51, [-8e6, 8e6]), (52, [0.5, 2.0**23]), (53, [1.0, 2.0])]
+    # Their scores with themselves need more than 64 bits.
+    beyond = [(100, [1e7, 1e7]), (101, [1e300, 0.0])]
+    vectors = spark.createDataFrame(rows + beyond, "vec_id long, embedding array<double>")
+    got = sorted(map(tuple, vs.top_inner_products(vectors, vectors.where("vec_id % 50 = 0")).collect()))
+    assert got == brute_force(rows, lambda i: i % 50 == 0, 5)
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vs.top_inner_products(none, none).count() == 0

@@ -105,9 +105,16 @@ def _searcher(k: int):
 
 
 def whole_numbers(vector: Column) -> Column:
-    """The vector times 256, rounded down; null if a component is null, not finite or too large for the search."""
-    usable = F.forall(vector, lambda x: F.coalesce(x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < 2.0**20), F.lit(False)))
-    return F.when(usable & (F.size(vector) > 0), F.transform(vector, lambda x: F.floor(x.cast("double") * 256)))
+    """The vector times 256, rounded down; null if a component is null or not finite, or its square sum leaves 64 bits.
+
+    An inner product is at most the larger of both vectors' square sums, so all others fit.
+    """
+    # A component of 2^24 has a square of 2^64 by itself.
+    usable = F.forall(vector, lambda x: F.coalesce(x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < 2.0**24), F.lit(False)))
+    whole = F.when(usable & (F.size(vector) > 0), F.transform(vector, lambda x: F.floor(x.cast("double") * 256)))
+    squares = F.aggregate(whole, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    # The sum is rounded, so it keeps a little below the limit.
+    return F.when(squares < 2.0**63 * (1 - 1e-9), whole)
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -115,8 +122,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     Both tables have ``vec_id`` and ``embedding``. A query is not compared with
     the vector of its own id; ties go to the smaller id. Rows without an id, and
-    vectors that are null or hold null, infinite or NaN components (or any of
-    2^20 and more, whose scores could leave 64 bits), take no part; nor do vectors of different lengths meet. Of
+    vectors that are null or hold null, infinite or NaN components, take no part;
+    nor do vectors whose score with themselves would leave 64 bits (a Euclidean
+    length of about 11.8 million). Vectors of different lengths do not meet. Of
     query rows with one id the largest vector counts; repeated vectors are found each.
     """
     points = materialize(vectors.select(F.col("vec_id").cast("long"), whole_numbers(F.col("embedding")).alias("vector"))
