@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["player_match_stats", "media_votes", "coach_votes", "fantasy_scores",
-          "vote_corrections", "reviewed_votes", "team_logos"]
+          "vote_corrections", "reviewed_votes", "team_logos", "feed_batch"]
 
 
 def data_root() -> str:
@@ -33,10 +33,8 @@ def spark():
                .config("spark.driver.memory", "8g"))
     s = builder.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
-        folder = tempfile.mkdtemp(prefix="votecast-tests-")
-        s.conf.set("spark.checkpoint.dir", folder)
-        s.sparkContext.setCheckpointDir(folder)
+    if s.sparkContext.getCheckpointDir() is None:
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="votecast-tests-"))
     yield s
 
 

@@ -7,8 +7,8 @@ Inputs carry grouping columns (a model, a resample, ...), an integer label and
   per-class counts (a map-side combined aggregate, no row shuffle);
 * the Hand-Till multiclass AUC and ROC curves need, for every distinct score,
   the count of rows below it. ``counts_below`` computes that exactly without a
-  window over a whole class: scores are cut into many value-range buckets,
-  bucket totals give the offsets, and the running sum runs only inside a bucket;
+  window over a whole class: the scores are cut into ranges of about equal row
+  counts, range totals give the offsets, and the running sum runs only inside a range;
 * ``approx_hand_till_auc`` keeps only a fixed-size histogram per class, so its
   memory does not grow with the data.
 """
@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from votecast.session import materialize
+
 CLASSES = [0, 1, 2, 3]
 PRED = [f"pred_{k}" for k in CLASSES]
 METRIC_NAMES = ["accuracy", "sensitivity", "specificity", "roc_auc"]
@@ -108,27 +110,25 @@ def score_counts(df: DataFrame, groups: Sequence[str], label: str = "award_votes
 
 
 def counts_below(counts: DataFrame, keys: Sequence[str], value: str, count_cols: Sequence[str],
-                 buckets: int = 1 << 16) -> DataFrame:
+                 buckets: int | None = None) -> DataFrame:
     """Add ``below_<c>``: the sum of ``c`` over rows of the same keys with a smaller ``value``.
 
-    ``counts`` must hold one row per (keys, value). Values (probabilities in
-    0..1) are cut into ``buckets`` ranges. Bucket totals form a table of at most
-    ``buckets`` rows per key, whose running sum gives each bucket's offset; the
-    exact running sum inside a bucket then needs a window over that bucket only.
+    ``counts`` must hold one row per (keys, value). The rows are dealt out in the order of keys and value
+    into ranges of about equal size, as many as ``buckets`` or the session's shuffle partitions, and
+    written once. However closely the values crowd, no range holds more than its share. The totals of a
+    range are one row per key, whose running sum gives the offsets of the next ones.
     """
     keys = list(keys)
-    b = F.least(F.greatest(F.floor(F.col(value) * buckets), F.lit(0)), F.lit(buckets)).cast("int")
-    c = counts.withColumn("_bucket", b)
-    totals = c.groupBy(*keys, "_bucket").agg(*[F.sum(x).alias(f"_t_{x}") for x in count_cols])
-    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_bucket",
-                            *[F.coalesce(F.sum(f"_t_{x}").over(wb), F.lit(0)).alias(f"_o_{x}")
-                              for x in count_cols])
-    wi = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    return (c.join(offsets, [*keys, "_bucket"], "left")
-            .withColumns({f"below_{x}": F.col(f"_o_{x}") + F.coalesce(F.sum(x).over(wi), F.lit(0))
-                          for x in count_cols})
-            .drop("_bucket", *[f"_o_{x}" for x in count_cols]))
+    order = [F.col(c) for c in [*keys, value]]
+    ranged = counts.repartitionByRange(buckets, *order) if buckets else counts.repartitionByRange(*order)
+    c = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    totals = c.groupBy(*keys, "_range").agg(*[F.sum(x).alias(f"_t_{x}") for x in count_cols])
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_range", *[F.coalesce(F.sum(f"_t_{x}").over(before), F.lit(0)).alias(f"_o_{x}") for x in count_cols])
+    inside = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (c.join(offsets, [*keys, "_range"], "left")
+            .withColumns({f"below_{x}": F.col(f"_o_{x}") + F.coalesce(F.sum(x).over(inside), F.lit(0)) for x in count_cols})
+            .drop("_range", *[f"_o_{x}" for x in count_cols]))
 
 
 def _pairwise_auc(with_below: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -155,7 +155,7 @@ def _pairwise_auc(with_below: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def hand_till_auc(df: DataFrame, groups: Sequence[str], label: str = "award_votes",
-                  buckets: int = 1 << 16) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Exact Hand-Till (2001) multiclass AUC per group; ties count one half."""
     counts = score_counts(df, groups, label)
     below = counts_below(counts, [*groups, "cls"], "score", [f"c_{c}" for c in CLASSES], buckets)
@@ -184,7 +184,7 @@ def approx_hand_till_auc(df: DataFrame, groups: Sequence[str], label: str = "awa
 
 
 def roc_curve(df: DataFrame, groups: Sequence[str], label: str = "award_votes",
-              buckets: int = 1 << 16) -> DataFrame:
+              buckets: int | None = None) -> DataFrame:
     """One-vs-rest ROC points per group and class, with the two end points.
 
     For each distinct pred_k value t: sensitivity = share of class-k rows with
@@ -200,7 +200,7 @@ def roc_curve(df: DataFrame, groups: Sequence[str], label: str = "award_votes",
     below = counts_below(c, [*groups, "cls"], "score", ["pos", "neg"], buckets)
     # Class totals as an aggregate (one row per group and class) joined back, so no
     # task has to hold every distinct score of a class.
-    totals = c.groupBy(*groups, "cls").agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
+    totals = below.groupBy(*groups, "cls").agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     pts = below.join(totals, [*groups, "cls"]).where((F.col("_P") > 0) & (F.col("_N") > 0))
     points = pts.select(*groups, F.col("cls").alias("class"), F.col("score").alias("threshold"),
                         ((F.col("_P") - F.col("below_pos")) / F.col("_P")).alias("sensitivity"),

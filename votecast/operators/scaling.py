@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from votecast.functions.columns import null_safe_min_max_scale
@@ -13,23 +13,8 @@ from votecast.functions.columns import null_safe_min_max_scale
 def scale_within_groups(df: DataFrame, columns: Sequence[str], group_by: Sequence[str]) -> DataFrame:
     """Replace each column by (x - min) / (max - min) over its group; NULL when max equals min.
 
-    The per-group minimum and maximum are an aggregate (combined map-side), joined
-    back on the group keys. The aggregate has one row per group, so adaptive
-    execution broadcasts it while it is small; when it is not, the join is a
-    sort-merge join whose oversized partitions adaptive execution splits, so a
-    hot group is never forced into a single task. Group keys match NULL to NULL.
+    One window per group, so one shuffle on the group keys. It is meant for small groups such
+    as the players of a match: all rows of a group meet in one task. NULL keys form a group of their own.
     """
-    group_by = list(group_by)
-    bounds = df.groupBy(*group_by).agg(
-        *[F.min(c).alias(f"_lo_{c}") for c in columns], *[F.max(c).alias(f"_hi_{c}") for c in columns])
-    b = bounds.select(*[F.col(g).alias(f"_g_{g}") for g in group_by], *[f"_lo_{c}" for c in columns],
-                      *[f"_hi_{c}" for c in columns])
-    cond = None
-    for g in group_by:
-        e = df[g].eqNullSafe(b[f"_g_{g}"])
-        cond = e if cond is None else cond & e
-    joined = df.join(b, cond, "left")
-    scaled = joined.withColumns(
-        {c: null_safe_min_max_scale(F.col(c), F.col(f"_lo_{c}"), F.col(f"_hi_{c}")) for c in columns})
-    return scaled.drop(*[f"_g_{g}" for g in group_by], *[f"_lo_{c}" for c in columns],
-                       *[f"_hi_{c}" for c in columns])
+    group = Window.partitionBy(*group_by)
+    return df.withColumns({c: null_safe_min_max_scale(F.col(c), F.min(c).over(group), F.max(c).over(group)) for c in columns})

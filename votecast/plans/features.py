@@ -18,9 +18,8 @@ the stream, shuffles once on (match_id, player_id) to find the latest delivery.
 The feed then shuffles once on (match_id, player_id) for the side-table joins;
 the side tables collapse repeats on the same key, so their joins reuse that
 partitioning. The prior-season table and the corrections are small aggregates
-that adaptive execution can broadcast once their real size is known. The
-pre-scaling rows are written once to the checkpoint folder, and the match
-scaling joins per-match bounds (an aggregate) back to them.
+that adaptive execution can broadcast once their real size is known. Match
+scaling is one window per match, which holds at most a few dozen rows.
 """
 
 from __future__ import annotations
@@ -40,7 +39,7 @@ from votecast.functions.constants import (
     STATISTICS_RANGE,
 )
 from votecast.operators.scaling import scale_within_groups
-from votecast.session import input_fingerprint, materialize, package_fingerprint, stored_table
+from votecast.session import input_fingerprint, package_fingerprint, stored_table
 from votecast.sources.sinks import write_parquet
 from votecast.sources.tables import ROW_KEY, current_rows, one_row_per_key, read_current_feed, read_table
 
@@ -188,7 +187,6 @@ def feature_rows(feed: DataFrame, media: DataFrame, coach: DataFrame, fantasy: D
     rows = complete_rows(rows, required)
     rows = rows.withColumn("aflvotes", C.in_levels("aflvotes", MEDIA_VOTE_LEVELS))
     rows = patch_labels(rows, corrections, unmatched=0)
-    rows = materialize(rows)
     rows = scale_within_groups(rows, SCALED_COLUMNS, ["season", "match_id"])
     return rows.select(*FEATURE_COLUMNS)
 
@@ -295,7 +293,7 @@ def match_minmax_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Columns whose NULL makes a row incomplete, before the feature table is scaled.
-COMPLETENESS_COLUMNS = ["match_winner", "player_first_name", "aflvotes", "cc_votes",
+COMPLETENESS_COLUMNS = ["match_winner", "aflvotes", "cc_votes",
                         "afl_fantasy_score", "supercoach_score"] + [
     s for s in kept_statistics() if s not in ("afl_fantasy_score", "supercoach_score")]
 
@@ -305,7 +303,7 @@ def complete_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_inputs(spark, tables_dir)
     rows = regular_season(read_current_feed(spark, tables_dir, range(FIRST_FEATURE_SEASON, SCORING_SEASON + 1))).where(
         F.col("season").between(FIRST_FEATURE_SEASON, SCORING_SEASON))
-    rows = rows.select("season", *ROW_KEY, "match_winner", "player_first_name", *kept_statistics())
+    rows = rows.select("season", *ROW_KEY, "match_winner", *kept_statistics())
     rows = attach_media(rows, t["media_votes"], valid_only=False)
     rows = attach_coach(rows, t["coach_votes"])
     rows = backfill_fantasy(rows, t["fantasy_scores"])

@@ -186,8 +186,7 @@ wide AS (
     WHERE r.season BETWEEN 2017 AND 2021
 )
 SELECT season, count(*) AS n_rows,
-       count(*) FILTER (WHERE match_winner IS NOT NULL AND player_first_name IS NOT NULL
-                          AND aflvotes IS NOT NULL AND cc_votes IS NOT NULL AND NOT isnan(cc_votes)
+       count(*) FILTER (WHERE match_winner IS NOT NULL AND aflvotes IS NOT NULL AND cc_votes IS NOT NULL AND NOT isnan(cc_votes)
                           AND fantasy IS NOT NULL AND supercoach IS NOT NULL
                           AND {_COMPLETE_STATS.replace("r.", "")}) AS n_complete
 FROM wide GROUP BY season"""

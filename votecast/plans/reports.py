@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votecast.functions.columns import full_name
@@ -99,6 +99,38 @@ def resolve_reviewed_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolved_reviewed_votes(spark, tables_dir)
 
 
+MOST_EDITS = 2
+
+
+def repaired_names(reviewed: DataFrame, current: DataFrame, season: int = SCORING_SEASON) -> DataFrame:
+    """Every distinct reviewed row with the one player of its match whose name is nearest, within ``MOST_EDITS`` edits.
+
+    Names are compared in lower case with single spaces. When two players are equally near, or none is
+    near enough, id, team and edits stay NULL for a person to settle. The players of a match, a few
+    dozen, travel as one array, so each reviewed row joins one row.
+    """
+    def plain(name: Column) -> Column:
+        return F.regexp_replace(F.trim(F.lower(name)), " +", " ")
+
+    match = ["match_round", "match_home_team", "match_away_team"]
+    players = (regular_season(current).where(F.col("season") == season).groupBy(*match)
+               .agg(F.collect_list(F.struct(plain(full_name()).alias("name"), "player_id", "player_team")).alias("_players")))
+    rows = reviewed.distinct().withColumnRenamed("round", "match_round").join(players, match, "left")
+    name = plain(F.col("player_name"))
+    near = F.transform("_players", lambda p: F.struct(F.levenshtein(name, p["name"]).alias("edits"), p["player_id"].alias("player_id"),
+                                                      p["player_team"].alias("player_team")))
+    rows = rows.withColumn("_near", near).withColumn("_best", F.array_min("_near"))
+    equal = F.size(F.filter("_near", lambda p: p["edits"] == F.col("_best.edits")))
+    found = F.when((F.col("_best.edits") <= MOST_EDITS) & (equal == 1), F.col("_best"))
+    return (rows.withColumn("_found", found)
+            .select(*match, "player_name", "_found.player_id", "_found.player_team", "_found.edits", "predicted_votes"))
+
+
+def repair_reviewed_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The player meant by each hand-reviewed 2021 vote, misspelt names included."""
+    return repaired_names(read_table(spark, tables_dir, "reviewed_votes"), read_current_feed(spark, tables_dir, [SCORING_SEASON]))
+
+
 def export_votes(votes: DataFrame, path: str) -> DataFrame:
     """Write the votes as a CSV folder (header, NULL as NA, replacing earlier output) and read it back."""
     write_csv_folder(votes, path)

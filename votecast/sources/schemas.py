@@ -98,6 +98,7 @@ TEAM_LOGOS = T.StructType(
 
 SCHEMAS = {
     "player_match_stats": PLAYER_MATCH_STATS,
+    "feed_batch": PLAYER_MATCH_STATS,
     "media_votes": MEDIA_VOTES,
     "coach_votes": COACH_VOTES,
     "fantasy_scores": FANTASY_SCORES,

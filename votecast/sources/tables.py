@@ -48,12 +48,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
         return df.select(*[F.col(f.name) if stored.get(f.name) == f.dataType
                            else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     if fmt == "csv":
-        text = (spark.read.option("header", True).option("inferSchema", False).option("nullValue", "NA")
-                .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True).csv(path))
+        text = (spark.read.option("header", True).option("inferSchema", False).option("ignoreLeadingWhiteSpace", True)
+                .option("ignoreTrailingWhiteSpace", True).csv(path))
         missing = [f.name for f in schema.fields if f.name not in text.columns]
         if missing:
             raise ValueError(f"{path} has no column {', '.join(missing)}")
-        return text.select(*[F.nullif(F.col(f.name), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+        values = {f.name: F.btrim(F.col(f.name), F.lit(" \t")) for f in schema.fields}
+        return text.select(*[F.when(~values[f.name].isin("", "NA"), values[f.name]).try_cast(f.dataType).alias(f.name) for f in schema.fields])
     return spark.read.schema(schema).format(fmt).load(path)
 
 
