@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -38,3 +40,18 @@ def test_run_packs_what_is_kept(spark, small_dir):
 
 def test_odd_tables(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
+
+
+def test_stages_keep_columns_with_any_name(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").limit(300)
+    names = ["toxicity", "toxic_spans", "row", "times", "_row", "_times", "component_id", "score"]
+    docs = docs.select("*", *[F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names]).cache()
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, medium_dir)
+        assert kept.columns == docs.columns
+        assert kept.count() > 0 and kept.exceptAll(docs).count() == 0
+
+
+def test_stages_take_empty_tables(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(0)
+    assert all(stage(spark, docs, small_dir).count() == 0 for _, stage in corpus_pipeline.STAGES)

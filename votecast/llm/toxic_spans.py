@@ -18,11 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from votecast.llm.words import split_words
+from votecast.session import materialize
 
 PREFIXES = (4, 5, 6, 7)
 WEIGHT_SLOTS = 1 << 22
@@ -177,27 +178,39 @@ def fit(texts: pa.Array, toxic: np.ndarray, passes: int = 30, rate: float = 0.5,
     return model
 
 
-def fit_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, longest: int = 60_000) -> ToxicSpanModel:
-    """Fit on at most ``sample_rows`` labelled documents of at most ``longest`` characters, chosen by a hash of their ids.
+def fit_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, sample_characters: int = 12_000_000) -> ToxicSpanModel:
+    """Fit on at most ``sample_rows`` labelled documents of ``sample_characters`` in all, chosen by a hash of their ids.
 
-    These two bounds limit what reaches the driver. Each label gets half of the
+    These two bounds limit what reaches the driver. The rows are chosen from ids and lengths; only
+    the texts of chosen rows travel. Each label gets half of the
     rows, or more if the other has fewer, so that rare toxic documents are learnt
     from; the scores are then corrected for the shares of the labels among all
-    labelled documents. Rows without a text or a 0/1 label are left out. Without
+    labelled documents. A text longer than a thousandth of ``sample_characters`` is learnt from by as much of it.
+    Rows without a text or a 0/1 label are left out. Without
     documents of both labels nothing can be learnt.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    known = {r.toxic: r["count"] for r in docs.select("doc_id").join(labels, "doc_id").groupBy("toxic").count().collect()}
+    longest = max(1, sample_characters // 1000)
+    sizes = docs.select("doc_id", F.least(F.length(F.col("text").cast("string")), F.lit(longest)).alias("size"))
+    labelled = materialize(sizes.where("size is not null").join(labels, "doc_id"))
+    known = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(known) < 2:
         return ToxicSpanModel()
-    usable = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.length("text") <= longest)
-    chosen = [usable.join(labels.where(F.col("toxic") == label), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-              .limit(sample_rows - min(known[1 - label], sample_rows // 2)).select("text").toArrow()["text"] for label in (0, 1)]
-    clean, toxic = (len(texts) for texts in chosen)
-    if not clean or not toxic:
+    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("size")]
+
+    def choose(label: int) -> DataFrame:
+        rows = labelled.where(F.col("toxic") == label).orderBy(*order).limit(sample_rows - min(known[1 - label], sample_rows // 2))
+        # A window over the few rows chosen so far.
+        return rows.withColumn("upto", F.sum("size").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
+
+    chosen = choose(0).union(choose(1)).where(F.col("upto") <= sample_characters // 2).dropDuplicates(["doc_id"])
+    texts = docs.select("doc_id", F.left(F.col("text").cast("string"), F.lit(longest)).alias("text")).where("text is not null")
+    sample = texts.join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    toxic = sample["toxic"].to_numpy()
+    if not len(toxic) or toxic.min() == toxic.max():
         return ToxicSpanModel()
-    model = fit(pa.chunked_array([*chosen[0].chunks, *chosen[1].chunks]).combine_chunks(), np.repeat([0, 1], [clean, toxic]))
-    model.document[0] += np.log(known[1] / known[0] * clean / toxic)
+    model = fit(sample["text"].combine_chunks(), toxic)
+    model.document[0] += np.log(known[1] / known[0] * (toxic == 0).sum() / (toxic == 1).sum())
     return model
 
 

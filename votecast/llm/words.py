@@ -8,6 +8,7 @@ object.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -71,6 +72,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+# The sums that hash a word repeat for long words made on purpose; longer ones get a cryptographic hash.
+LONGEST_SUM = 64
+
+
+def _rehash_long(hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, any_case: bool) -> np.ndarray:
+    """The hashes, with those of spans longer than ``LONGEST_SUM`` bytes taken anew from their bytes."""
+    for i in np.flatnonzero(ends - starts > LONGEST_SUM):
+        span = data[starts[i]:ends[i]].tobytes()
+        hashes[i] = int.from_bytes(hashlib.blake2b(span.lower() if any_case else span, digest_size=8).digest(), "little")
+    return hashes
+
+
 def _slices(space: np.ndarray, size: int):
     """Cut the batch at white space into stretches of about ``SLICE_BYTES``, so working memory stays small."""
     a = 0
@@ -99,7 +112,7 @@ def split_words(texts: pa.Array, prefixes: tuple[int, ...] = ()) -> Words | tupl
         up, down = _powers(max(SLICE_BYTES * 2, 1 << (b - a).bit_length()))
         sums = np.zeros(b - a + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[piece] * up[:b - a], out=sums[1:])
-        parts.append((mix((sums[e] - sums[s]) * down[s]), s + a, e + a))
+        parts.append((_rehash_long(mix((sums[e] - sums[s]) * down[s]), piece, s, e, True), s + a, e + a))
         for n, out in zip(prefixes, heads):
             out.append(mix((sums[np.minimum(s + n, e)] - sums[s]) * down[s] + np.uint64(n)))
     if parts:
@@ -135,4 +148,4 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     up, down = _powers(max(SLICE_BYTES * 2, 1 << len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_EXACT_VALUES[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]) | np.uint64(1 << 63)
+    return _rehash_long(mix((sums[ends] - sums[starts]) * down[starts]), data, starts, ends, False) | np.uint64(1 << 63)
