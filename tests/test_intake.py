@@ -12,9 +12,10 @@ from tests.helpers import assert_same_rows
 from tests.test_worked_cases import _feed_row
 from votecast.plans import intake_sql
 from votecast.plans.audits import column_role, predictor_roles
-from votecast.plans.award_chances import win_chances
+from votecast.plans.award_chances import match_chances, win_chances
+from votecast.plans.formula_models import auc_by_season_span, hand_till_auc
 from votecast.plans.intake import import_side_tables, ingest_player_stats, latest_deliveries
-from votecast.plans.reports import repaired_names
+from votecast.plans.reports import count_by_round, repaired_names
 from votecast.session import checkpoint_root
 from votecast.sources.schemas import PLAYER_MATCH_STATS, REVIEWED_VOTES
 
@@ -116,6 +117,36 @@ def test_award_chances_equal_full_enumeration(spark):
     assert win_chances(probabilities.limit(0)).count() == 0
 
 
+def test_match_chances_fit_together(spark):
+    rng = np.random.default_rng(9)
+    rows = [(m, p, *rng.dirichlet([8, 1, 1, 1]).tolist()) for m, n in enumerate((3, 4, 44, 2)) for p in range(n)]
+    columns = "match_id long, player_id long, pred_0 double, pred_1 double, pred_2 double, pred_3 double"
+    probabilities = spark.createDataFrame(rows, columns)
+    # One factor on one class throughout a match changes nothing.
+    scaled = match_chances(probabilities.withColumn("pred_2", probabilities.pred_2 * 7)).toPandas().set_index(["match_id", "player_id"])
+    got = match_chances(probabilities).toPandas().set_index(["match_id", "player_id"])
+    assert len(got) == 3 + 4 + 44 and np.allclose(got.sort_index(), scaled.sort_index(), atol=1e-7)
+    assert np.allclose(got[[f"chance_{k}" for k in range(4)]].sum(axis=1), 1)
+    sums = got.groupby("match_id").sum()
+    assert np.allclose(sums[["chance_1", "chance_2", "chance_3", "expected_votes"]], [1, 1, 1, 6])
+
+
+def test_count_by_round(spark):
+    votes = [(1, 1, 3), (1, 2, 2), (1, 2, 1), (3, 3, 3), (3, 1, 1), (4, 2, 3)]
+    got = {(r.match_round, r.player_id): tuple(r)[2:] for r in count_by_round(
+        spark.createDataFrame(votes, "match_round int, player_id long, predicted_votes int")).collect()}
+    assert got == {(1, 1): (3, 3, 1, 0), (1, 2): (3, 3, 1, 0), (1, 3): (0, 0, 3, 3), (3, 1): (1, 4, 1, 0), (3, 2): (0, 3, 2, 1), (3, 3): (3, 3, 2, 1),
+                   (4, 1): (0, 4, 2, 2), (4, 2): (3, 6, 1, 0), (4, 3): (0, 3, 3, 3)}
+
+
+def test_auc_of_spans_comes_from_season_summaries(spark, small_dir):
+    got = {(r.model, r.first_season, r.last_season): r for r in auc_by_season_span(spark, small_dir).collect()}
+    assert len(got) == 3 * 6
+    for r in hand_till_auc(spark, small_dir).collect():
+        assert got[r.model, 2017, 2019].roc_auc == pytest.approx(r.roc_auc, abs=0.002)
+    assert got["a", 2017, 2019].n_rows == sum(got["a", s, s].n_rows for s in (2017, 2018, 2019))
+
+
 def test_every_column_has_its_role(spark, small_dir):
     roles = {r.column_name: r.role for r in predictor_roles(spark, small_dir).collect()}
     predictors = {"game_outcome", "game_margin", "lag_award_votes", "aflvotes", "cc_votes", "kicks", "marks", "effective_kicks", "tackles",

@@ -186,6 +186,21 @@ def test_auc_and_roc_match_brute_force(spark, seed, ties):
         assert r.specificity == pytest.approx(sum(x[1 + k] < t for x in neg) / len(neg))
 
 
+def test_auc_of_crowded_scores(spark):
+    """Nearly all scores below 0.00001: exact counts and the histogram still tell them apart."""
+    rnd = random.Random(12)
+    rows = []
+    for i in range(300):
+        p = [10 ** rnd.uniform(-12, -5) if i % 100 else 0.2 for _ in range(3)]
+        rows.append((rnd.choice([0, 1, 2, 3]), 1 - sum(p), *p))
+    df = spark.createDataFrame(rows, PROB_SCHEMA).withColumn("model", F.lit("m"))
+    assert M.hand_till_auc(df, ["model"]).first()["roc_auc"] == pytest.approx(_brute_auc(rows))
+    assert M.approx_hand_till_auc(df, ["model"]).first()["roc_auc"] == pytest.approx(_brute_auc(rows), abs=0.002)
+    for r in M.roc_curve(df, ["model"]).where("threshold IS NOT NULL AND class = 3").collect():
+        pos = [x for x in rows if x[0] == 3]
+        assert r.sensitivity == pytest.approx(sum(x[4] >= r.threshold for x in pos) / len(pos))
+
+
 def _feed_row(**over):
     base = {f.name: None for f in PLAYER_MATCH_STATS.fields}
     base.update({s: 1.0 for s in FEED_STATISTICS + ["spoils"]})

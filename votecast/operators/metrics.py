@@ -162,25 +162,37 @@ def hand_till_auc(df: DataFrame, groups: Sequence[str], label: str = "award_vote
     return _pairwise_auc(below, groups)
 
 
-def approx_hand_till_auc(df: DataFrame, groups: Sequence[str], label: str = "award_votes",
-                         bins: int = 1 << 16) -> DataFrame:
-    """Hand-Till AUC from fixed-width score histograms; memory is O(bins) per group and class.
+# Bins per unit of log odds, and the largest log odds told apart.
+BINS_PER_LOG_ODDS = 2048
+LARGEST_LOG_ODDS = 36
 
-    Scores in the same bin count as ties, so the error of each A(i|j) is at most
-    half the share of (i, j) pairs that fall in one bin but differ.
+
+def score_histogram(df: DataFrame, groups: Sequence[str], label: str = "award_votes") -> DataFrame:
+    """Per group, class k and bin of pred_k: how many rows of each label fall there (``c_0`` to ``c_3``).
+
+    Bins are equal steps of the log odds, fine enough to tell apart scores that differ by a twentieth of a
+    percent of themselves, however close to 0. Their number is bounded, and histograms of parts of the rows add up to
+    that of the whole.
     """
-    views = F.explode(F.array(*[F.struct(F.lit(k).alias("cls"), F.col(f"pred_{k}").alias("score"))
-                                for k in CLASSES]))
-    d = df.select(*groups, F.col(label).alias("_label"), views.alias("_v")).select(
-        *groups, "_label", "_v.cls", "_v.score")
-    binned = d.withColumn("score", F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)),
-                                           F.lit(bins)).cast("int"))
-    hist = binned.groupBy(*groups, "cls", "score").agg(
-        *[F.count(F.when(F.col("_label") == c, 1)).alias(f"c_{c}") for c in CLASSES])
+    views = F.explode(F.array(*[F.struct(F.lit(k).alias("cls"), F.col(f"pred_{k}").alias("score")) for k in CLASSES]))
+    d = df.select(*groups, F.col(label).alias("_label"), views.alias("_v")).select(*groups, "_label", "_v.cls", "_v.score")
+    odds = F.ln(F.greatest(F.col("score"), F.lit(1e-300)) / F.greatest(1 - F.col("score"), F.lit(1e-300)))
+    step = F.floor(F.greatest(F.least(odds, F.lit(LARGEST_LOG_ODDS)), F.lit(-LARGEST_LOG_ODDS)) * BINS_PER_LOG_ODDS).cast("int")
+    return d.groupBy(*groups, "cls", step.alias("score")).agg(*[F.count(F.when(F.col("_label") == c, 1)).alias(f"c_{c}") for c in CLASSES])
+
+
+def auc_from_histogram(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Hand-Till AUC per group from ``score_histogram``; scores in one bin count as ties."""
     w = Window.partitionBy(*groups, "cls").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    below = hist.withColumns({f"below_c_{c}": F.coalesce(F.sum(f"c_{c}").over(w), F.lit(0))
-                              for c in CLASSES})
-    return _pairwise_auc(below, groups)
+    return _pairwise_auc(histogram.withColumns({f"below_c_{c}": F.coalesce(F.sum(f"c_{c}").over(w), F.lit(0)) for c in CLASSES}), groups)
+
+
+def approx_hand_till_auc(df: DataFrame, groups: Sequence[str], label: str = "award_votes") -> DataFrame:
+    """Hand-Till AUC from a score histogram per group and class, so that memory does not grow with the rows.
+
+    The error of each A(i|j) is at most half the share of (i, j) pairs that fall in one bin but differ.
+    """
+    return auc_from_histogram(score_histogram(df, groups, label), groups)
 
 
 def roc_curve(df: DataFrame, groups: Sequence[str], label: str = "award_votes",

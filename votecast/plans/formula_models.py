@@ -17,7 +17,7 @@ from votecast.operators import metrics as M
 from votecast.operators.allocation import award_top_places, expected_votes, top_totals
 from votecast.operators.ensemble import blend_wide, share_weights, weights_as_dict
 from votecast.plans.features import LABEL, regular_season
-from votecast.session import materialize
+from votecast.session import input_fingerprint, materialize, package_fingerprint, stored_table
 from votecast.sources.tables import read_current_feed
 
 # Class weights of the stand-in models: a constant for 0 votes, then 1 + a statistic for 1, 2, 3.
@@ -95,6 +95,29 @@ def approx_hand_till_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.approx_hand_till_auc(evaluation_probabilities(spark, tables_dir, written=False), ["model"])
 
 
+def season_score_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One stored summary per season: the score histogram of each stand-in model."""
+    name = f"score-histograms-{input_fingerprint(spark, tables_dir, ['player_match_stats'])}-{package_fingerprint()}"
+    return stored_table(spark, name, lambda: M.score_histogram(evaluation_probabilities(spark, tables_dir, written=False), ["model", "season"]),
+                        partition_by=["season"])
+
+
+def span_auc(histograms: DataFrame, seasons: range) -> DataFrame:
+    """Rows and Hand-Till AUC per model over every span of ``seasons``, from summaries of single seasons alone."""
+    spans = [F.struct(F.lit(a).alias("first_season"), F.lit(b).alias("last_season")) for a in seasons for b in seasons if a <= b]
+    within = F.filter(F.array(*spans), lambda s: F.col("season").between(s["first_season"], s["last_season"]))
+    keys = ["model", "first_season", "last_season"]
+    merged = (histograms.select("*", F.explode(within).alias("span")).select("*", "span.*")
+              .groupBy(*keys, "cls", "score").agg(*[F.sum(f"c_{c}").alias(f"c_{c}") for c in M.CLASSES]))
+    rows = merged.where("cls = 0").groupBy(*keys).agg(F.sum(sum(F.col(f"c_{c}") for c in M.CLASSES)).alias("n_rows"))
+    return rows.join(M.auc_from_histogram(merged, keys), keys, "left").select(*keys, "n_rows", "roc_auc")
+
+
+def auc_by_season_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each stand-in model ranks votes over any span of the seasons 2017 to 2019."""
+    return span_auc(season_score_histograms(spark, tables_dir), range(EVALUATION_SEASONS[0], EVALUATION_SEASONS[1] + 1))
+
+
 def roc_curve_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-vs-rest ROC points per stand-in model and class."""
     return M.roc_curve(evaluation_probabilities(spark, tables_dir), ["model"])

@@ -10,17 +10,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from votecast.functions.columns import full_name
-from votecast.functions.constants import DEFAULT_LOGO, SCORING_SEASON
+from votecast.functions.constants import DEFAULT_LOGO, FIRST_FEATURE_SEASON, SCORING_SEASON
 from votecast.operators.allocation import award_top_places, top_totals
 from votecast.operators.scaling import scale_within_groups
-from votecast.plans.features import backfill_fantasy, feature_table, regular_season
+from votecast.plans.features import (
+    attach_coach,
+    attach_media,
+    backfill_fantasy,
+    feature_table,
+    match_minmax_scaling,
+    patch_2020_labels,
+    regular_season,
+)
 from votecast.session import input_fingerprint, stable_dir
 from votecast.sources.sinks import read_csv_folder, write_csv_folder
-from votecast.sources.tables import read_current_feed, read_table
+from votecast.sources.tables import ROW_KEY, read_current_feed, read_table
 
 GROUP = ["player_id", "player_name", "player_team"]
 
@@ -131,6 +139,53 @@ def repair_reviewed_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repaired_names(read_table(spark, tables_dir, "reviewed_votes"), read_current_feed(spark, tables_dir, [SCORING_SEASON]))
 
 
+def count_by_round(votes: DataFrame) -> DataFrame:
+    """Every player's votes, running total, place and gap to the lead after each round.
+
+    ``votes`` has ``player_id``, ``match_round`` and ``predicted_votes``. Places come from the numbers of
+    players per total, a short table, so no task ranks all players.
+    """
+    given = votes.groupBy("player_id", "match_round").agg(F.sum("predicted_votes").cast("long").alias("round_votes"))
+    # A season has a few dozen rounds.
+    rounds = [r.match_round for r in given.select("match_round").distinct().collect()]
+    every = given.select("player_id").distinct().withColumn("match_round", F.explode(F.lit(rounds).cast("array<int>")))
+    so_far = Window.partitionBy("player_id").orderBy("match_round")
+    totals = (every.join(given, ["player_id", "match_round"], "left").fillna(0, ["round_votes"])
+              .withColumn("total_votes", F.sum("round_votes").over(so_far)))
+    ahead = Window.partitionBy("match_round").orderBy(F.col("total_votes").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    places = totals.groupBy("match_round", "total_votes").agg(F.count(F.lit(1)).alias("n")).select(
+        "match_round", "total_votes", (1 + F.coalesce(F.sum("n").over(ahead), F.lit(0))).cast("int").alias("place"),
+        (F.max("total_votes").over(Window.partitionBy("match_round")) - F.col("total_votes")).alias("behind"))
+    return totals.join(places, ["match_round", "total_votes"]).select(
+        "match_round", "player_id", "round_votes", "total_votes", "place", "behind")
+
+
+def vote_count_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count of the reviewed 2021 votes round by round."""
+    return count_by_round(repair_reviewed_names(spark, tables_dir).where("player_id is not null"))
+
+
+def backtest_without_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the votes of 2017 to 2020 coaches, media or plain statistics alone would have found.
+
+    The three highest scores of a match get 3, 2 and 1 votes; rows without a score get none.
+    """
+    labels = patch_2020_labels(spark, tables_dir).where(F.col("season").between(FIRST_FEATURE_SEASON, SCORING_SEASON - 1))
+    rows = attach_coach(attach_media(labels, read_table(spark, tables_dir, "media_votes")), read_table(spark, tables_dir, "coach_votes"))
+    scaled = match_minmax_scaling(spark, tables_dir).select(
+        *ROW_KEY, (F.coalesce("disposals", F.lit(0.0)) + F.coalesce("supercoach_score", F.lit(0.0))).alias("statistics"))
+    scores = {"coaches": F.col("cc_votes"), "media": F.substring("aflvotes", 2, 1).cast("double"), "statistics": F.col("statistics")}
+    by_method = rows.join(scaled, ROW_KEY, "left").select(
+        "season", *ROW_KEY, "award_votes",
+        F.inline(F.array(*[F.struct(F.lit(method).alias("method"), score.alias("score")) for method, score in scores.items()])))
+    best = Window.partitionBy("method", "match_id").orderBy(F.col("score").desc_nulls_last(), "player_id")
+    votes = F.when(F.col("score").isNotNull(), F.greatest(4 - F.row_number().over(best), F.lit(0))).otherwise(0)
+    return (by_method.withColumn("given", votes).groupBy("method", "season")
+            .agg(F.count_distinct("match_id").alias("n_matches"),
+                 F.count_distinct(F.when((F.col("given") == 3) & (F.col("award_votes") == 3), F.col("match_id"))).alias("top_found"),
+                 F.sum(F.least("given", "award_votes")).cast("long").alias("votes_found"), F.sum("award_votes").alias("votes_real")))
+
+
 def export_votes(votes: DataFrame, path: str) -> DataFrame:
     """Write the votes as a CSV folder (header, NULL as NA, replacing earlier output) and read it back."""
     write_csv_folder(votes, path)

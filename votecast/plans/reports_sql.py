@@ -1,7 +1,15 @@
 """Reference SQL (DuckDB dialect) for the report jobs, used to test them."""
 
 from votecast.functions.constants import DEFAULT_LOGO
-from votecast.plans.features_sql import CURRENT_ROWS, FEATURES_WITH, _lenient
+from votecast.plans.features_sql import (
+    COACH_VOTES_ATTACHED_SQL,
+    CURRENT_ROWS,
+    FEATURES_WITH,
+    MATCH_SCALED_DISPOSALS_SQL,
+    MEDIA_CODES_ATTACHED_SQL,
+    PATCHED_2020_LABELS_SQL,
+    _lenient,
+)
 
 SCORE_VOTES = f"""
 scored_rows AS (
@@ -94,3 +102,20 @@ LEFT JOIN averages a ON a.player_id IS NOT DISTINCT FROM t.player_id
      AND a.player_name IS NOT DISTINCT FROM t.player_name AND a.player_team IS NOT DISTINCT FROM t.player_team
 LEFT JOIN team_logos l ON l.team = t.player_team
 WHERE t.rank <= 15"""
+
+
+VOTES_FOUND_WITHOUT_MODEL_SQL = f"""
+WITH labels AS ({PATCHED_2020_LABELS_SQL}), coaches AS ({COACH_VOTES_ATTACHED_SQL}), media AS ({MEDIA_CODES_ATTACHED_SQL}),
+     scaled AS ({MATCH_SCALED_DISPOSALS_SQL}),
+     scored AS (
+         SELECT l.*, 'coaches' AS method, c.cc_votes AS score FROM labels l LEFT JOIN coaches c USING (match_id, player_id)
+         UNION ALL SELECT l.*, 'media', CAST(m.aflvotes[2] AS DOUBLE) FROM labels l LEFT JOIN media m USING (match_id, player_id)
+         UNION ALL SELECT l.*, 'statistics', CASE WHEN s.match_id IS NOT NULL THEN coalesce(s.disposals, 0) + coalesce(s.supercoach_score, 0) END
+                   FROM labels l LEFT JOIN scaled s USING (match_id, player_id)),
+     given AS (
+         SELECT *, CASE WHEN score IS NULL THEN 0 ELSE greatest(0, 4 - row_number() OVER (
+                        PARTITION BY method, match_id ORDER BY score DESC NULLS LAST, player_id)) END AS votes
+         FROM scored WHERE season BETWEEN 2017 AND 2020)
+SELECT method, season, count(DISTINCT match_id) AS n_matches, count(DISTINCT match_id) FILTER (WHERE votes = 3 AND award_votes = 3) AS top_found,
+       CAST(sum(least(votes, award_votes)) AS BIGINT) AS votes_found, CAST(sum(award_votes) AS BIGINT) AS votes_real
+FROM given GROUP BY ALL"""
