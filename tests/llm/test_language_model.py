@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import math
 import zlib
 from collections import Counter
@@ -43,13 +44,31 @@ def test_every_pair_counts(spark, monkeypatch, heavy):
     lines = [["<start>", *t.split(), "<end>"] for t in texts]
     word, pair = Counter(w for x in lines[:150] for w in x), Counter(p for x in lines[:150] for p in zip(x, x[1:]))
     total = sum(word.values()) - 150 + 1
+    # A pair counts as often as the highest of these numbers that it reaches, wherever its count is kept.
+    steps = [0, 1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512, 768, 1024, 1536, 2048]
+    excess = []
     for r in rows:
         want = 0.0
         for a, b in zip(lines[r.doc_id], lines[r.doc_id][1:]):
-            alone = max(word[b], 1) / total
-            want += math.log10(0.9 * pair[a, b] / word[a] + 0.1 * alone if word[a] else alone)
-        # Counts in the filter are rounded to the mean of their level; without it all are exact.
-        assert r.score == pytest.approx(want, rel=0.05 if heavy else 1e-6)
+            alone, seen = max(word[b], 1) / total, steps[bisect.bisect(steps, pair[a, b]) - 1]
+            want += math.log10(0.9 * seen / word[a] + 0.1 * alone if word[a] else alone)
+        excess.append(r.score - want)
+    # The filter takes few unseen pairs for seen ones, or a count for the next one, which raises a score a little.
+    assert min(excess) > -1e-4
+    assert np.mean(excess) < 0.5
+
+
+def test_same_scores_in_many_parts(spark, small_dir, monkeypatch):
+    """Neither the number of filter parts nor the share of pairs held by every worker changes what a pair counts."""
+    def totals():
+        return lm.held_out_scores(spark, small_dir).agg(F.sum("score"), F.sum("base_score"), F.sum("n_known")).first()
+
+    whole = totals()
+    monkeypatch.setattr(lm, "PART_TOKENS", 3000)
+    monkeypatch.setattr(lm, "HEAVY", 300)
+    split = totals()
+    assert split[0] == pytest.approx(whole[0], rel=2e-3)
+    assert (split[1], split[2]) == (pytest.approx(whole[1], rel=1e-9), whole[2])
 
 
 def test_better_than_single_words(spark, medium_dir):
@@ -61,8 +80,9 @@ def test_better_than_single_words(spark, medium_dir):
 def test_filter_never_underestimates():
     rng = np.random.default_rng(1)
     keys, counts = rng.integers(0, 2**63, 20_000).astype(np.uint64), rng.integers(1, 5000, 20_000)
-    held = lm.CountFilter(keys, counts, 1)
-    assert (held.counts(keys) >= counts / 2).all()
+    held = lm.CountFilter.of(keys, counts)
+    assert (held.counts(keys) > counts / 1.51).all()
+    assert (held.counts(keys) <= counts).mean() > 0.98
     assert (held.counts(rng.integers(0, 2**63, 20_000).astype(np.uint64)) > 0).mean() < 0.02
 
 

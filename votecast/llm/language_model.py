@@ -1,12 +1,17 @@
 """Language-model scores from a log-frequency Bloom filter of n-gram counts.
 
 Word and word-pair counts of all training texts are summed by Spark, and every
-one of them takes part in the scores. What is sent to the workers is bounded:
-exact counts of the most frequent words and a filter of the most frequent pairs,
-at most ``HEAVY`` of each. The filter holds, for a pair of quantised log count q,
-the entries (pair, 1) to (pair, q), so a count is read back by membership probes
-until one fails. All other words and pairs are joined with the full count
-tables, which are never collected.
+one of them takes part in the scores. A filter holds, for a pair whose count is
+of level q, the entries (pair, 1) to (pair, q), so a count is read back by
+membership probes until one fails. Levels begin at the counts 1, 2, 3, 4, 6, 8,
+12, 16 and so on, and a pair counts as often as its level's first count says.
+
+The filter is cut by pair into parts of bounded size, whose number grows with
+the corpus, and texts send the pairs they ask about to the parts. Only the
+``HEAVY`` most frequent words and the pairs above a ``HEAVY``-th of all tokens
+are sent to every worker, which answers most questions, and all about pairs that
+would crowd one part, without a shuffle. Other words are joined with the full
+count table.
 
 A pair's probability is its share of the first word's occurrences, mixed with
 the single word's own share of all tokens. As a pair that was never seen adds
@@ -21,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +34,12 @@ from votecast.llm.words import mix, split_words
 from votecast.session import work_dir
 
 HEAVY = 1 << 20
-HASHES = 4
+HASHES = 6
 BITS_PER_ENTRY = 12
 DISCOUNT = 0.9
 TEXT_END, TEXT_START = np.uint64(1), np.uint64(2)
 PART_ROWS = 1000
+PART_TOKENS = 1 << 22
 
 
 def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,8 +52,12 @@ def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, before, bounds
 
 
-def pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+def pair_keys(before: np.ndarray, tokens: np.ndarray, parts: int) -> np.ndarray:
+    """Keys of word pairs: the upper half tells pairs of one filter part apart, the lower half is the part's number.
+
+    Two pairs of a part share a key about once in ten thousand, far less often than the filter errs.
+    """
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens) & np.uint64(0xFFFFFFFF << 32 | parts - 1)
 
 
 def _counted(keys: np.ndarray) -> pa.RecordBatch:
@@ -55,46 +65,107 @@ def _counted(keys: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
 
+def _by_part(pairs: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per filter part, with lists of its pairs' upper halves and of their values in the columns."""
+    part = pairs.astype(np.uint32).view(np.int32)
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    bounds = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(part)]]) if len(part) else np.zeros(1, np.int64)
+    columns = {"keys": (pairs >> np.uint64(32)).astype(np.uint32).view(np.int32)} | columns
+    lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(c[order])) for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(part[bounds[:-1]]), *lists], names=["part", *columns])
+
+
+def levels(counts: np.ndarray) -> np.ndarray:
+    """Level of each count from 1 on: two per power of two, the second from its one and a half on."""
+    fraction, power = np.frexp(counts)
+    return np.maximum(2 * (power.astype(np.int64) - 1) + (fraction >= 0.75), 1)
+
+
+def first_counts(level: np.ndarray) -> np.ndarray:
+    """The lowest count of each level; 0 for level 0."""
+    return np.where(level > 1, np.ldexp(1 + level % 2 / 2, level // 2), level)
+
+
 class CountFilter:
-    """Log-frequency Bloom filter: quantised counts (powers of two times ``unit``) of 64-bit keys."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, unit: int):
-        self.unit = unit
-        levels = 1 + np.floor(np.log2(np.maximum(counts / unit, 1))).astype(np.int64)
-        self.top = int(levels.max(initial=0))
-        size = 1 << max(10, int(levels.sum() * BITS_PER_ENTRY - 1).bit_length())
-        self.mask = np.uint64(size - 1)
+    """Log-frequency Bloom filter of keys whose level is between ``first`` and ``top``."""
+
+    def __init__(self, bits: np.ndarray, first: int, top: int):
+        self.bits, self.first, self.top = bits, first, top
+
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray, least: int = 1) -> CountFilter:
+        """Filter of keys that all have a count of ``least`` or more."""
+        level, first = levels(counts), int(levels(np.array([least]))[0])
+        top = int(level.max(initial=0))
+        size = 1024 + int((level - first + 1).sum()) * BITS_PER_ENTRY // 8 * 8
         filled = np.zeros(size, dtype=bool)
-        # Each level stands for the mean count of its n-grams.
-        self.means = np.zeros(self.top + 1)
-        for q in range(1, self.top + 1):
-            self.means[q] = counts[levels == q].mean() if (levels == q).any() else unit * 2.0 ** (q - 1)
+        for q in range(first, top + 1):
             for h in range(HASHES):
-                filled[self._slots(keys[levels >= q], q, h)] = True
-        self.bits = np.packbits(filled, bitorder="little")
+                filled[cls._slots(keys[level >= q], q, h, size)] = True
+        return cls(np.packbits(filled, bitorder="little"), first, top)
 
-    def _slots(self, keys: np.ndarray, level: int, h: int) -> np.ndarray:
+    @staticmethod
+    def _slots(keys: np.ndarray, level: int, h: int, size: int) -> np.ndarray:
         step = np.uint64((level * HASHES + h + 1) * 0xD6E8FEB86659FD93 % 2**64)
-        return (mix(keys + step) & self.mask).astype(np.int64)
+        return (mix(keys + step) % np.uint64(size)).astype(np.int64)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The count that each key's highest level in the filter stands for; 0 if it is not in the filter."""
+        """The first count of each key's highest level in the filter; 0 if it is not in the filter."""
         level, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        for q in range(1, self.top + 1):
+        for q in range(self.first, self.top + 1):
             for h in range(HASHES):
-                slot = self._slots(keys[alive], q, h)
+                slot = self._slots(keys[alive], q, h, len(self.bits) * 8)
                 alive = alive[self.bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1]
             if not len(alive):
                 break
             level[alive] = q
-        return self.means[level]
-
+        return first_counts(level)
 
-def _common(counts: DataFrame, least: int = 1) -> tuple[np.ndarray, np.ndarray, int]:
-    """Keys and counts of the most frequent n-grams, sorted by key, and the count they all reach.
 
-    That count is the lowest power of two, from ``least`` on, that at most ``HEAVY`` n-grams reach.
+def _filter_part(rows: pa.Table, least: int) -> pa.Table:
+    """The filter of one part from its packed counts, and the pairs that reach ``least``."""
+    keys = rows["keys"].combine_chunks().flatten().to_numpy().view(np.uint32)
+    order = np.argsort(keys)
+    keys, n = keys[order], rows["n"].combine_chunks().flatten().to_numpy()[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    keys, n = keys[starts].astype(np.uint64), np.add.reduceat(n.astype(np.int64), starts)
+    part, built = rows["part"][0].as_py(), CountFilter.of(keys, n)
+    pairs = (keys << np.uint64(32) | np.uint64(part % 2**32)).view(np.int64)
+    return pa.table({"part": pa.array([part], pa.int32()), "top": pa.array([built.top], pa.int32()),
+                     "bits": pa.array([built.bits.tobytes()], pa.binary()),
+                     "frequent": pa.array([pairs[n >= least]], pa.list_(pa.int64())),
+                     "n": pa.array([n[n >= least]], pa.list_(pa.int64()))})
+
+
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the seen pairs add to each text's score. A part's filter comes before the questions to it."""
+    held, held_part = None, None
+    for batch in batches:
+        part = batch.column("part").to_numpy()
+        cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else []
+        for a, b in zip(cuts, [*cuts[1:], len(part)]):
+            run = batch.slice(a, b - a)
+            bits = run.column("bits")[0]
+            if bits.is_valid:
+                held_part, held = part[a], CountFilter(np.frombuffer(bits.as_py(), np.uint8), 1, run.column("top")[0].as_py())
+                run = run.slice(1)
+            if held_part != part[a] or not run.num_rows:
+                continue
+            n = held.counts(run.column("keys").flatten().to_numpy().view(np.uint32).astype(np.uint64))
+            rows = np.repeat(run.column("row").to_numpy(), pc.list_value_length(run.column("keys")).to_numpy())
+            rows = rows + run.column("place").flatten().to_numpy()
+            rows, place = np.unique(rows[n > 0], return_inverse=True)
+            added = np.log10(1 + n * run.column("gain").flatten().to_numpy())[n > 0]
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(place, added, len(rows)))], names=["row", "added"])
+
+
+def _common(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """Keys and counts of the most frequent words, sorted by key, and the count they all reach.
+
+    That count is the lowest power of two that at most ``HEAVY`` words reach.
     """
+    least = 1
     sizes = counts.groupBy(F.length(F.bin("n")).alias("bits")).count().collect()
     while sum(r["count"] for r in sizes if r.bits >= least.bit_length()) > HEAVY:
         least *= 2
@@ -125,7 +196,8 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     Tokens are runs without ASCII white space, A-Z counting as a-z, then one end
     per text, so a null or empty text has one token. ``n_known`` counts tokens seen
     in training. Rows that repeat an id are scored each. With no training text
-    every token is unknown.
+    every token is unknown. ``docs`` is read several times and must give the same
+    rows in the same order each time, as a stored table does.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -135,56 +207,78 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in batches:
             yield _counted(token_stream(batch.column("text"))[0])
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, before, _ = token_stream(batch.column("text"))
-            yield _counted(pair_keys(before, tokens))
-
     words = _stored(training.mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     total, distinct, starts = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
                                         F.coalesce(F.sum(F.when(F.col("key") == int(TEXT_END), F.col("n"))), F.lit(0))).first()
-    pairs = _stored(training.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     *common, least = _common(words)
-    # A pair is no more frequent than each of its words, so those in the filter have common words only.
-    shared = spark.sparkContext.broadcast((*common, CountFilter(*_common(pairs, least))))
+    # At most HEAVY pairs reach this count. As both words of a pair are no less frequent, they are common too.
+    least = max(least, total // max(HEAVY, 1) + 1)
+    parts = 1 << (total // PART_TOKENS).bit_length()
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, before, _ = token_stream(batch.column("text"))
+            pairs, n = np.unique(pair_keys(before, tokens, parts), return_counts=True)
+            yield _by_part(pairs, n=n.astype(np.int32))
+
+    filters = _stored(training.mapInArrow(count_pairs, "part int, keys array<int>, n array<int>")
+                      .groupBy("part").applyInArrow(lambda rows: _filter_part(rows, least),
+                                                    "part int, top int, bits binary, frequent array<long>, n array<long>"))
+    frequent = filters.select(F.explode(F.arrays_zip("frequent", "n")).alias("p")).select("p.*").toArrow()
+    shared = spark.sparkContext.broadcast((*common, CountFilter.of(
+        frequent["frequent"].to_numpy().view(np.uint64), frequent["n"].to_numpy(), least)))
     # What one occurrence of a pair adds, relative to the single word's part, times the counts of both words.
     gain = DISCOUNT / (1 - DISCOUNT) * (total + 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def looked_up(texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """Tokens, those before them, texts' bounds, counts of both (0: not common), pairs and their counts (0: not frequent)."""
         keys, counts, frequent = shared.value
-        row = TaskContext.get().partitionId() << 33
+        tokens, before, bounds = token_stream(texts)
+        distinct_tokens, place = np.unique(tokens, return_inverse=True)
+        n = np.zeros(len(distinct_tokens), np.int64)
+        if len(keys):
+            found = np.minimum(np.searchsorted(keys, distinct_tokens), len(keys) - 1)
+            n = np.where(keys[found] == distinct_tokens, counts[found], 0)
+        n = n[place]
+        n_before = np.roll(n, 1)
+        n_before[bounds[:-1]] = starts
+        pair, seen = pair_keys(before, tokens, parts), np.zeros(len(tokens))
+        both = (n > 0) & (n_before > 0)
+        seen[both] = frequent.counts(pair[both])
+        return tokens, before, bounds, n, n_before, pair, seen
+
+    def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, PART_ROWS):
-                part = batch.slice(at, PART_ROWS)
-                tokens, before, bounds = token_stream(part.column("text"))
-                distinct_tokens, place = np.unique(tokens, return_inverse=True)
-                n = np.zeros(len(distinct_tokens), np.int64)
-                if len(keys):
-                    found = np.minimum(np.searchsorted(keys, distinct_tokens), len(keys) - 1)
-                    n = np.where(keys[found] == distinct_tokens, counts[found], 0)
-                n = n[place]
-                n_before = np.roll(n, 1)
-                n_before[bounds[:-1]] = starts
-                pair, both = pair_keys(before, tokens), (n > 0) & (n_before > 0)
-                seen, base, value = np.zeros(len(tokens)), np.zeros(len(tokens)), np.zeros(len(tokens))
-                seen[both] = frequent.counts(pair[both])
-                base[n > 0] = np.log10(n[n > 0] + 0.5)
-                value[both] = np.log10(DISCOUNT * np.minimum(seen[both] / n_before[both], 1) + (1 - DISCOUNT) * n[both] / (total + 1))
-                unsure, rare = both & (seen == 0), ~both
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(row, row + part.num_rows)), part.column("doc_id"), part.column("held_out"),
-                     pa.array(np.diff(bounds)), pa.array(np.add.reduceat((n > 0).astype(np.int64), bounds[:-1])),
-                     pa.array(np.add.reduceat(base, bounds[:-1])), pa.array(np.add.reduceat(value, bounds[:-1])),
-                     _lists(bounds, unsure, pair=pair[unsure].view(np.int64),
-                            gain=(gain / n[unsure] / n_before[unsure]).astype(np.float32)),
-                     _lists(bounds, rare, pair=pair[rare].view(np.int64), word=tokens[rare].view(np.int64), n=n[rare],
-                            before=before[rare].view(np.int64), n_before=n_before[rare])],
-                    names=["row", "doc_id", "held_out", "n_tokens", "n_common", "common_base", "common_score", "unsure", "rare"])
-                row += part.num_rows
-
-    scored = _stored(texts.mapInArrow(
+            yield from (batch.slice(at, PART_ROWS) for at in range(0, batch.num_rows, PART_ROWS))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small(batches):
+            tokens, before, bounds, n, n_before, pair, seen = looked_up(part.column("text"))
+            both, base, value = (n > 0) & (n_before > 0), np.zeros(len(tokens)), np.zeros(len(tokens))
+            base[n > 0] = np.log10(n[n > 0] + 0.5)
+            value[both] = np.log10(DISCOUNT * seen[both] / n_before[both] + (1 - DISCOUNT) * n[both] / (total + 1))
+            rare = ~both
+            yield pa.RecordBatch.from_arrays(
+                [part.column("row"), part.column("doc_id"), part.column("held_out"),
+                 pa.array(np.diff(bounds)), pa.array(np.add.reduceat((n > 0).astype(np.int64), bounds[:-1])),
+                 pa.array(np.add.reduceat(base, bounds[:-1])), pa.array(np.add.reduceat(value, bounds[:-1])),
+                 _lists(bounds, rare, pair=pair[rare].view(np.int64), word=tokens[rare].view(np.int64), n=n[rare],
+                        before=before[rare].view(np.int64), n_before=n_before[rare])],
+                names=["row", "doc_id", "held_out", "n_tokens", "n_common", "common_base", "common_score", "rare"])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small(batches):
+            _, _, bounds, n, n_before, pair, seen = looked_up(part.column("text"))
+            unsure = (n > 0) & (n_before > 0) & (seen == 0)
+            place = np.repeat(np.arange(part.num_rows, dtype=np.int32), np.diff(bounds))[unsure]
+            asked = _by_part(pair[unsure], place=place, gain=(gain / n[unsure] / n_before[unsure]).astype(np.float32))
+            yield asked.append_column("row", pa.array(np.full(asked.num_rows, part.column("row")[0].as_py())))
+
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    scored = _stored(numbered.mapInArrow(
         score, "row long, doc_id long, held_out boolean, n_tokens long, n_common long, common_base double, common_score double, "
-               "unsure array<struct<pair:long,gain:float>>, rare array<struct<pair:long,word:long,n:long,before:long,n_before:long>>"))
+               "rare array<struct<pair:long,word:long,n:long,before:long,n_before:long>>"))
+    questions = numbered.mapInArrow(ask, "part int, keys array<int>, place array<int>, gain array<float>, row long")
 
     def with_count(rows: DataFrame, word: str, n: str) -> DataFrame:
         """Fill in ``n`` where it is 0. Other rows look for their pair's key, which no word has, so that they spread evenly."""
@@ -202,13 +296,15 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         F.sum(F.when(F.col("new"), F.log10(F.col("n") + 0.5)).otherwise(0.0)).alias("rare_base"),
         F.count_if(F.col("new") & (F.col("n") > 0)).alias("n_rare"),
         F.sum(F.log10(F.when(F.col("n_before") > 0, 1 - DISCOUNT).otherwise(1.0) * single / (total + 1))).alias("rare_score"))
-    by_pair = (scored.select("row", F.explode("unsure").alias("u")).select("row", "u.*")
-               .union(rare.where("n > 0 and n_before > 0").select("row", "pair", (gain / F.col("n") / F.col("n_before")).cast("float")))
-               .join(pairs, F.col("pair") == F.col("key")).groupBy("row")
-               .agg(F.sum(F.log10(1 + F.col("n") * F.col("gain"))).alias("pair_score")))
+    rare_questions = rare.where("n > 0 and n_before > 0").select(
+        F.col("pair").bitwiseAND(parts - 1).cast("int").alias("part"), F.array(F.shiftright("pair", 32).cast("int")).alias("keys"),
+        F.array(F.lit(0)).alias("place"), F.array((gain / F.col("n") / F.col("n_before")).cast("float")).alias("gain"), "row")
+    by_pair = (filters.select("part", "top", "bits").unionByName(questions.unionByName(rare_questions), allowMissingColumns=True)
+               .repartition("part").sortWithinPartitions("part", F.col("bits").isNull())
+               .mapInArrow(_answers, "row long, added double").groupBy("row").agg(F.sum("added").alias("pair_score")))
     scale = float(np.log10(total + 0.5 * (distinct + 1)))
     part = {name: F.coalesce(name, F.lit(0)) for name in ("n_rare", "rare_base", "rare_score", "pair_score")}
-    return (scored.drop("unsure", "rare").join(by_word, "row", "left").join(by_pair, "row", "left")
+    return (scored.drop("rare").join(by_word, "row", "left").join(by_pair, "row", "left")
             .select("doc_id", "held_out", "n_tokens", (F.col("n_common") + part["n_rare"]).cast("long").alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("common_base") + part["rare_base"] - F.col("n_tokens") * scale).alias("base_score"),
