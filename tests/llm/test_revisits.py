@@ -44,8 +44,9 @@ def test_matches_plain_search(spark):
 
 
 def test_canonical_addresses(spark):
-    cases = {"HTTPS://Example.com:443/A/?utm_source=x&b=1&ref=y#top": "example.com/A/?b=1", "http://example.com/": "example.com",
-             "http://example.com?ref=1": "example.com"}
+    cases = {"HTTPS://Example.com:443/A/?utm_source=x&b=1&gclid=y#top": "example.com/A/?b=1", "http://example.com/": "example.com",
+             "http://example.com?gclid=1": "example.com",
+             "http://example.com/f?ref=main": "example.com/f?ref=main", "http://example.com/f?ref=dev": "example.com/f?ref=dev"}
     rows = spark.createDataFrame([(u,) for u in cases], "u string").select("u", canonical_url(F.col("u")))
     assert dict(map(tuple, rows.collect())) == cases
 

@@ -23,7 +23,7 @@ KEPT_HEADERS = ["connection", "content-encoding", "content-length", "content-ran
                 "keep-alive", "proxy-connection", "transfer-encoding", "upgrade"]
 
 # Query parameters that only tell where a visitor came from.
-TRACKING = "utm_[a-z]+|ref|fbclid|gclid"
+TRACKING = "utm_[a-z]+|fbclid|gclid"
 
 
 def canonical_url(url: Column) -> Column:
