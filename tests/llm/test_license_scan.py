@@ -43,7 +43,9 @@ def test_common_mentions(spark):
              "Permission is hereby granted, free of charge, to any person or organization\nobtaining a copy of": "boost",
              "Redistribution and use in source and binary forms, with or without": "bsd",
              "you may not use this file except in compliance with the License.": "apache-2",
-             "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa", "A fair report on ruby prices from MIT.": ""}
+             "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa", "A fair report on ruby prices from MIT.": "",
+             "SPDX-License-Identifier: EPL-2.0": "epl", "Eclipse Public License 2.0": "epl",
+             "SPDX-License-Identifier: Artistic-2.0": "artistic", "A score of 0 or MIT graduates": ""}
     docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
     assert [",".join(r.labels) for r in license_mentions(docs).orderBy("doc_id").collect()] == list(cases.values())
 

@@ -10,6 +10,8 @@ is suppressed. Everything is made of Spark SQL functions in one pass.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,7 +130,7 @@ SENTENCES = [
     ("mit", "hereby", "permission is hereby granted free of charge"),
     ("boost", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
     ("ofl", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
-    ("mit", "mit", "0 or mit"),
+    ("mit", "mit", "2 0 or mit"),
     ("mit", "sublicense", "use copy modify merge publish distribute sublicense and or sell copies of the software"),
     ("isc", "fee", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
     ("isc", "fee", "permission to use copy modify and distribute this software for any purpose with or without fee"),
@@ -165,7 +167,10 @@ SENTENCES = [
 
 def signature_rules() -> list[tuple[str, str, str, int, int, bool]]:
     """Label, keyword, pattern, words, priority (1 to 100) and whether always counted, of every rule in order."""
-    tagged = [(name.lower(), "spdx", "spdx license identifier " + name.lower().replace("-", " ").replace(".", " ")) for name in TAGGED]
+    # An identifier of a license that also has a full name gets the label of that name, whatever its version.
+    named = {label for label, *_ in NAMES}
+    bare = {name: re.sub(r"-[0-9.]+$", "", name.lower()) for name in TAGGED}
+    tagged = [(bare[name] if bare[name] in named else name.lower(), "spdx", "spdx license identifier " + name.lower().replace("-", " ").replace(".", " ")) for name in TAGGED]
     short = [(label, phrase.split()[0], phrase) for label, phrases in SHORT_NAMES.items() for phrase in phrases]
     return [(label, key, phrase, len(phrase.split()), priority, priority == 100)
             for priority, rules in ((100, FIXED_PHRASES), (95, tagged), (90, SENTENCES), (80, NAMES), (70, short))
