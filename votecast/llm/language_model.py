@@ -26,7 +26,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,9 +152,7 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if held_part != part[a] or not run.num_rows:
                 continue
             n = held.counts(run.column("keys").flatten().to_numpy().view(np.uint32).astype(np.uint64))
-            rows = np.repeat(run.column("row").to_numpy(), pc.list_value_length(run.column("keys")).to_numpy())
-            rows = rows + run.column("place").flatten().to_numpy()
-            rows, place = np.unique(rows[n > 0], return_inverse=True)
+            rows, place = np.unique(run.column("rows").flatten().to_numpy()[n > 0], return_inverse=True)
             added = np.log10(1 + n * run.column("gain").flatten().to_numpy())[n > 0]
             yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(place, added, len(rows)))], names=["row", "added"])
 
@@ -262,44 +259,44 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
                 [part.column("row"), part.column("doc_id"), part.column("held_out"),
                  pa.array(np.diff(bounds)), pa.array(np.add.reduceat((n > 0).astype(np.int64), bounds[:-1])),
                  pa.array(np.add.reduceat(base, bounds[:-1])), pa.array(np.add.reduceat(value, bounds[:-1])),
-                 _lists(bounds, rare, pair=pair[rare].view(np.int64), word=tokens[rare].view(np.int64), n=n[rare],
-                        before=before[rare].view(np.int64), n_before=n_before[rare])],
+                 _lists(bounds, rare, pair=pair[rare].view(np.int64), word=np.where(n > 0, 0, tokens.view(np.int64))[rare], n=n[rare],
+                        before=np.where(n_before > 0, 0, before.view(np.int64))[rare], n_before=n_before[rare])],
                 names=["row", "doc_id", "held_out", "n_tokens", "n_common", "common_base", "common_score", "rare"])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small(batches):
             _, _, bounds, n, n_before, pair, seen = looked_up(part.column("text"))
             unsure = (n > 0) & (n_before > 0) & (seen == 0)
-            place = np.repeat(np.arange(part.num_rows, dtype=np.int32), np.diff(bounds))[unsure]
-            asked = _by_part(pair[unsure], place=place, gain=(gain / n[unsure] / n_before[unsure]).astype(np.float32))
-            yield asked.append_column("row", pa.array(np.full(asked.num_rows, part.column("row")[0].as_py())))
+            rows = np.repeat(part.column("row").to_numpy(), np.diff(bounds))
+            yield _by_part(pair[unsure], rows=rows[unsure], gain=(gain / n[unsure] / n_before[unsure]).astype(np.float32))
+
+    def ask_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, pair, n, n_before = (batch.column(name).to_numpy() for name in ("row", "pair", "n", "n_before"))
+            yield _by_part(pair.view(np.uint64), rows=row, gain=(gain / n / n_before).astype(np.float32))
 
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
     scored = _stored(numbered.mapInArrow(
         score, "row long, doc_id long, held_out boolean, n_tokens long, n_common long, common_base double, common_score double, "
                "rare array<struct<pair:long,word:long,n:long,before:long,n_before:long>>"))
-    questions = numbered.mapInArrow(ask, "part int, keys array<int>, place array<int>, gain array<float>, row long")
 
     def with_count(rows: DataFrame, word: str, n: str) -> DataFrame:
-        """Fill in ``n`` where it is 0. Other rows look for their pair's key, which no word has, so that they spread evenly."""
+        """Fill in ``n`` where it is 0; only those rows are shuffled."""
         counted = words.select(F.col("key").alias("found_key"), F.col("n").alias("found"))
-        rows = rows.withColumn("sought", F.when(F.col(n) == 0, F.col(word)).otherwise(F.col("pair")))
-        return (rows.join(counted, F.col("sought") == F.col("found_key"), "left")
-                .withColumn(n, F.when(F.col(n) == 0, F.coalesce("found", F.lit(0))).otherwise(F.col(n)))
-                .drop("sought", "found_key", "found"))
+        found = rows.where(F.col(n) == 0).join(counted, F.col(word) == F.col("found_key"), "left")
+        return found.withColumn(n, F.coalesce("found", F.lit(0))).drop("found_key", "found").unionByName(rows.where(F.col(n) > 0))
 
     rare = scored.select("row", F.explode("rare").alias("r")).select("row", "r.*", (F.col("r.n") == 0).alias("new"))
-    rare = with_count(with_count(rare, "word", "n"), "before", "n_before")
+    rare = _stored(with_count(with_count(rare, "word", "n"), "before", "n_before").select("row", "pair", "new", "n", "n_before"))
     # An unseen word counts as one; after an unseen word only the single word's share is left.
     single = F.greatest("n", F.lit(1))
     by_word = rare.groupBy("row").agg(
         F.sum(F.when(F.col("new"), F.log10(F.col("n") + 0.5)).otherwise(0.0)).alias("rare_base"),
         F.count_if(F.col("new") & (F.col("n") > 0)).alias("n_rare"),
         F.sum(F.log10(F.when(F.col("n_before") > 0, 1 - DISCOUNT).otherwise(1.0) * single / (total + 1))).alias("rare_score"))
-    rare_questions = rare.where("n > 0 and n_before > 0").select(
-        F.col("pair").bitwiseAND(parts - 1).cast("int").alias("part"), F.array(F.shiftright("pair", 32).cast("int")).alias("keys"),
-        F.array(F.lit(0)).alias("place"), F.array((gain / F.col("n") / F.col("n_before")).cast("float")).alias("gain"), "row")
-    by_pair = (filters.select("part", "top", "bits").unionByName(questions.unionByName(rare_questions), allowMissingColumns=True)
+    asked = "part int, keys array<int>, rows array<long>, gain array<float>"
+    questions = numbered.mapInArrow(ask, asked).union(rare.where("n > 0 and n_before > 0").mapInArrow(ask_rare, asked))
+    by_pair = (filters.select("part", "top", "bits").unionByName(questions, allowMissingColumns=True)
                .repartition("part").sortWithinPartitions("part", F.col("bits").isNull())
                .mapInArrow(_answers, "row long, added double").groupBy("row").agg(F.sum("added").alias("pair_score")))
     scale = float(np.log10(total + 0.5 * (distinct + 1)))
