@@ -37,10 +37,16 @@ HASHES = 6
 BITS_PER_ENTRY = 12
 DISCOUNT = 0.9
 TEXT_END, TEXT_START = np.uint64(1), np.uint64(2)
-PART_ROWS = 1000
+# Texts handled at once when scoring and when counting, which bounds a worker's memory.
+PART_ROWS, COUNTED_ROWS = 1000, 3000
 PART_TOKENS = 1 << 22
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of all texts, each text closed by ``TEXT_END``; the token before each; and the texts' bounds."""
     words = split_words(texts)
@@ -201,7 +207,7 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     training = texts.where("not held_out").select("text")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, COUNTED_ROWS):
             yield _counted(token_stream(batch.column("text"))[0])
 
     words = _stored(training.mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
@@ -213,7 +219,7 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     parts = 1 << (total // PART_TOKENS).bit_length()
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, COUNTED_ROWS):
             tokens, before, _ = token_stream(batch.column("text"))
             pairs, n = np.unique(pair_keys(before, tokens, parts), return_counts=True)
             yield _by_part(pairs, n=n.astype(np.int32))
@@ -244,12 +250,8 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         seen[both] = frequent.counts(pair[both])
         return tokens, before, bounds, n, n_before, pair, seen
 
-    def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (batch.slice(at, PART_ROWS) for at in range(0, batch.num_rows, PART_ROWS))
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in small(batches):
+        for part in _slices(batches, PART_ROWS):
             tokens, before, bounds, n, n_before, pair, seen = looked_up(part.column("text"))
             both, base, value = (n > 0) & (n_before > 0), np.zeros(len(tokens)), np.zeros(len(tokens))
             base[n > 0] = np.log10(n[n > 0] + 0.5)
@@ -264,7 +266,7 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
                 names=["row", "doc_id", "held_out", "n_tokens", "n_common", "common_base", "common_score", "rare"])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in small(batches):
+        for part in _slices(batches, PART_ROWS):
             _, _, bounds, n, n_before, pair, seen = looked_up(part.column("text"))
             unsure = (n > 0) & (n_before > 0) & (seen == 0)
             rows = np.repeat(part.column("row").to_numpy(), np.diff(bounds))
