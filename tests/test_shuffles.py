@@ -31,3 +31,8 @@ def shuffled_widths(text):
 def test_accuracy_reads_only_its_columns(spark, small_dir, plan):
     text = plan(formula_models.accuracy_metric(spark, small_dir))
     assert "tackles" in text and "hitouts" not in text and "venue" not in text
+
+
+def test_features_shuffle_whole_records_once(spark, small_dir, plan):
+    widths = shuffled_widths(plan(features.features_from_tables(spark, small_dir)))
+    assert len([n for n in widths if n > 15]) == 1
