@@ -36,3 +36,10 @@ def test_accuracy_reads_only_its_columns(spark, small_dir, plan):
 def test_features_shuffle_whole_records_once(spark, small_dir, plan):
     widths = shuffled_widths(plan(features.features_from_tables(spark, small_dir)))
     assert len([n for n in widths if n > 15]) == 1
+
+
+def test_distinct_values_are_counted_in_narrow_rows(spark, plan):
+    df = spark.range(40).select(*[(F.col("id") % k).cast("double").alias(f"c{k}") for k in range(1, 21)], F.lit(None).cast("string").alias("none"))
+    screen = zero_variance(df, df.columns)
+    assert {r.column_name: r.n_distinct for r in screen.collect()} == {f"c{k}": k for k in range(1, 21)} | {"none": 0}
+    assert max(shuffled_widths(plan(screen))) <= 3
