@@ -43,3 +43,8 @@ def test_distinct_values_are_counted_in_narrow_rows(spark, plan):
     screen = zero_variance(df, df.columns)
     assert {r.column_name: r.n_distinct for r in screen.collect()} == {f"c{k}": k for k in range(1, 21)} | {"none": 0}
     assert max(shuffled_widths(plan(screen))) <= 3
+
+
+def test_value_counts_are_shuffled_once(spark, plan):
+    df = spark.range(40).select(*[(F.col("id") % k).cast("double").alias(f"c{k}") for k in range(1, 5)])
+    assert len(re.findall(r"Arguments: hashpartitioning\(column_name#\d+, value#", plan(near_zero_variance(df, df.columns)))) == 1
