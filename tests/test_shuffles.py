@@ -33,6 +33,11 @@ def test_accuracy_reads_only_its_columns(spark, small_dir, plan):
     assert "tackles" in text and "hitouts" not in text and "venue" not in text
 
 
+def test_blending_weights_come_from_the_feed_without_a_copy_of_the_rows(spark, small_dir):
+    source = read_table(spark, small_dir, "player_match_stats").inputFiles()
+    assert formula_models.evaluation_probabilities(spark, small_dir).inputFiles() == source
+
+
 def test_features_shuffle_whole_records_once(spark, small_dir, plan):
     widths = shuffled_widths(plan(features.features_from_tables(spark, small_dir)))
     assert len([n for n in widths if n > 15]) == 1

@@ -17,7 +17,7 @@ from votecast.operators import metrics as M
 from votecast.operators.allocation import award_top_places, expected_votes, top_totals
 from votecast.operators.ensemble import blend_wide, share_weights, weights_as_dict
 from votecast.plans.features import LABEL, regular_season
-from votecast.session import input_fingerprint, materialize, package_fingerprint, stored_table
+from votecast.session import input_fingerprint, package_fingerprint, stored_table
 from votecast.sources.tables import read_current_feed
 
 # Class weights of the stand-in models: a constant for 0 votes, then 1 + a statistic for 1, 2, 3.
@@ -58,31 +58,33 @@ def current_regular_rows(spark: SparkSession, tables_dir: str, seasons: tuple[in
     return regular_season(read_current_feed(spark, tables_dir, years)).where(F.col("season").between(*seasons))
 
 
-def evaluation_probabilities(spark: SparkSession, tables_dir: str, written: bool = True) -> DataFrame:
-    """Stand-in probabilities of 2017 to 2019; written once when metrics read them more than once."""
+def evaluation_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stand-in probabilities of 2017 to 2019.
+
+    They are not written: three rows for each player-match take more room than the few columns they come from.
+    """
     rows = current_regular_rows(spark, tables_dir, EVALUATION_SEASONS)
-    probs = formula_probabilities_long(rows, ["season", "match_id", "player_id", LABEL])
-    return materialize(probs) if written else probs
+    return formula_probabilities_long(rows, ["season", "match_id", "player_id", LABEL])
 
 
 def formula_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stand-in probabilities of models a, b and c for current home-and-away rows of 2017 to 2019."""
-    return evaluation_probabilities(spark, tables_dir, written=False)
+    return evaluation_probabilities(spark, tables_dir)
 
 
 def accuracy_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of rows whose most probable class is the label, per stand-in model."""
-    return M.accuracy(evaluation_probabilities(spark, tables_dir, written=False), ["model"])
+    return M.accuracy(evaluation_probabilities(spark, tables_dir), ["model"])
 
 
 def macro_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unweighted class mean of recall, per stand-in model."""
-    return M.macro_sensitivity(evaluation_probabilities(spark, tables_dir, written=False), ["model"])
+    return M.macro_sensitivity(evaluation_probabilities(spark, tables_dir), ["model"])
 
 
 def macro_specificity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unweighted class mean of specificity, per stand-in model."""
-    return M.macro_specificity(evaluation_probabilities(spark, tables_dir, written=False), ["model"])
+    return M.macro_specificity(evaluation_probabilities(spark, tables_dir), ["model"])
 
 
 def hand_till_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,13 +94,13 @@ def hand_till_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_hand_till_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hand-Till AUC per stand-in model from bounded-size score histograms."""
-    return M.approx_hand_till_auc(evaluation_probabilities(spark, tables_dir, written=False), ["model"])
+    return M.approx_hand_till_auc(evaluation_probabilities(spark, tables_dir), ["model"])
 
 
 def season_score_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One stored summary per season: the score histogram of each stand-in model."""
     name = f"score-histograms-{input_fingerprint(spark, tables_dir, ['player_match_stats'])}-{package_fingerprint()}"
-    return stored_table(spark, name, lambda: M.score_histogram(evaluation_probabilities(spark, tables_dir, written=False), ["model", "season"]),
+    return stored_table(spark, name, lambda: M.score_histogram(evaluation_probabilities(spark, tables_dir), ["model", "season"]),
                         partition_by=["season"])
 
 
