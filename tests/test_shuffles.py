@@ -38,6 +38,11 @@ def test_blending_weights_come_from_the_feed_without_a_copy_of_the_rows(spark, s
     assert formula_models.evaluation_probabilities(spark, small_dir).inputFiles() == source
 
 
+def test_leaderboard_rows_carry_only_their_columns(spark, small_dir, plan):
+    rows = formula_models.blended_scoring_rows(spark, small_dir, ["match_id", "player_id", "player_name", "player_team"])
+    assert 0 < max(shuffled_widths(plan(rows))) < 25
+
+
 def test_features_shuffle_whole_records_once(spark, small_dir, plan):
     widths = shuffled_widths(plan(features.features_from_tables(spark, small_dir)))
     assert len([n for n in widths if n > 15]) == 1
