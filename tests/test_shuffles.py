@@ -58,3 +58,8 @@ def test_distinct_values_are_counted_in_narrow_rows(spark, plan):
 def test_value_counts_are_shuffled_once(spark, plan):
     df = spark.range(40).select(*[(F.col("id") % k).cast("double").alias(f"c{k}") for k in range(1, 5)])
     assert len(re.findall(r"Arguments: hashpartitioning\(column_name#\d+, value#", plan(near_zero_variance(df, df.columns)))) == 1
+
+
+def test_each_reviewed_name_is_compared_once(spark, small_dir, plan):
+    found = reports.repaired_names(read_table(spark, small_dir, "reviewed_votes"), read_current_feed(spark, small_dir, [2021]))
+    assert found.where("player_id is not null")._jdf.queryExecution().optimizedPlan().toString().count("levenshtein(") == 1

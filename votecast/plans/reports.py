@@ -26,7 +26,7 @@ from votecast.plans.features import (
     patch_2020_labels,
     regular_season,
 )
-from votecast.session import input_fingerprint, stable_dir
+from votecast.session import input_fingerprint, materialize, stable_dir
 from votecast.sources.sinks import read_csv_folder, write_csv_folder
 from votecast.sources.tables import ROW_KEY, read_current_feed, read_table
 
@@ -124,12 +124,12 @@ def repaired_names(reviewed: DataFrame, current: DataFrame, season: int = SCORIN
     players = (regular_season(current).where(F.col("season") == season).groupBy(*match)
                .agg(F.collect_list(F.struct(plain(full_name()).alias("name"), "player_id", "player_team")).alias("_players")))
     rows = reviewed.distinct().withColumnRenamed("round", "match_round").join(players, match, "left")
-    name = plain(F.col("player_name"))
-    near = F.transform("_players", lambda p: F.struct(F.levenshtein(name, p["name"]).alias("edits"), p["player_id"].alias("player_id"),
+    near = F.transform("_players", lambda p: F.struct(F.levenshtein("_plain", p["name"]).alias("edits"), p["player_id"].alias("player_id"),
                                                       p["player_team"].alias("player_team")))
-    rows = rows.withColumn("_near", near).withColumn("_best", F.array_min("_near"))
-    equal = F.size(F.filter("_near", lambda p: p["edits"] == F.col("_best.edits")))
-    found = F.when((F.col("_best.edits") <= MOST_EDITS) & (equal == 1), F.col("_best"))
+    # One row each; without the explode, a filter on the result would have every name compared again for each player.
+    rows = rows.withColumn("_plain", plain(F.col("player_name"))).withColumn("_near", F.explode(F.array(F.array_sort(near))))
+    best, next_best = F.get("_near", F.lit(0)), F.get("_near", F.lit(1))
+    found = F.when((best["edits"] <= MOST_EDITS) & ~F.coalesce(best["edits"] == next_best["edits"], F.lit(False)), best)
     return (rows.withColumn("_found", found)
             .select(*match, "player_name", "_found.player_id", "_found.player_team", "_found.edits", "predicted_votes"))
 
@@ -145,7 +145,8 @@ def count_by_round(votes: DataFrame) -> DataFrame:
     ``votes`` has ``player_id``, ``match_round`` and ``predicted_votes``. Places come from the numbers of
     players per total, a short table, so no task ranks all players.
     """
-    given = votes.groupBy("player_id", "match_round").agg(F.sum("predicted_votes").cast("long").alias("round_votes"))
+    # Read four times below, and finding the players again each time would cost far more than these rows.
+    given = materialize(votes.groupBy("player_id", "match_round").agg(F.sum("predicted_votes").cast("long").alias("round_votes")))
     # A season has a few dozen rounds.
     rounds = [r.match_round for r in given.select("match_round").distinct().collect()]
     every = given.select("player_id").distinct().withColumn("match_round", F.explode(F.lit(rounds).cast("array<int>")))
@@ -156,7 +157,8 @@ def count_by_round(votes: DataFrame) -> DataFrame:
     places = totals.groupBy("match_round", "total_votes").agg(F.count(F.lit(1)).alias("n")).select(
         "match_round", "total_votes", (1 + F.coalesce(F.sum("n").over(ahead), F.lit(0))).cast("int").alias("place"),
         (F.max("total_votes").over(Window.partitionBy("match_round")) - F.col("total_votes")).alias("behind"))
-    return totals.join(places, ["match_round", "total_votes"]).select(
+    # Most players share a few low totals, so the short table of places goes to them.
+    return totals.join(F.broadcast(places), ["match_round", "total_votes"]).select(
         "match_round", "player_id", "round_votes", "total_votes", "place", "behind")
 
 
