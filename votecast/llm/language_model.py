@@ -38,8 +38,10 @@ BITS_PER_ENTRY = 12
 DISCOUNT = 0.9
 TEXT_END, TEXT_START = np.uint64(1), np.uint64(2)
 # Texts handled at once when scoring and when counting, which bounds a worker's memory.
-PART_ROWS, COUNTED_ROWS = 1000, 3000
-PART_TOKENS = 1 << 22
+PART_ROWS, COUNTED_ROWS = 500, 1500
+PART_TOKENS = 1 << 21
+# Keys entered in a filter at once.
+ENTERED_KEYS = 1 << 18
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -70,15 +72,20 @@ def _counted(keys: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each run of equal values, and the runs' bounds."""
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
+    return values[starts], np.append(starts, len(values))
+
+
 def _by_part(pairs: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per filter part, with lists of its pairs' upper halves and of their values in the columns."""
     part = pairs.astype(np.uint32).view(np.int32)
     order = np.argsort(part, kind="stable")
-    part = part[order]
-    bounds = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(part)]]) if len(part) else np.zeros(1, np.int64)
+    parts, bounds = _runs(part[order])
     columns = {"keys": (pairs >> np.uint64(32)).astype(np.uint32).view(np.int32)} | columns
     lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(c[order])) for c in columns.values()]
-    return pa.RecordBatch.from_arrays([pa.array(part[bounds[:-1]]), *lists], names=["part", *columns])
+    return pa.RecordBatch.from_arrays([pa.array(parts), *lists], names=["part", *columns])
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -105,9 +112,12 @@ class CountFilter:
         top = int(level.max(initial=0))
         size = 1024 + int((level - first + 1).sum()) * BITS_PER_ENTRY // 8 * 8
         filled = np.zeros(size, dtype=bool)
-        for q in range(first, top + 1):
-            for h in range(HASHES):
-                filled[cls._slots(keys[level >= q], q, h, size)] = True
+        for at in range(0, len(keys), ENTERED_KEYS):
+            some, reached = keys[at:at + ENTERED_KEYS], level[at:at + ENTERED_KEYS]
+            for q in range(first, int(reached.max()) + 1):
+                some, reached = some[reached >= q], reached[reached >= q]
+                for h in range(HASHES):
+                    filled[cls._slots(some, q, h, size)] = True
         return cls(np.packbits(filled, bitorder="little"), first, top)
 
     @staticmethod
@@ -136,15 +146,19 @@ def _filter_part(rows: pa.Table, least: int) -> pa.Table:
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     keys, n = keys[starts].astype(np.uint64), np.add.reduceat(n.astype(np.int64), starts)
     part, built = rows["part"][0].as_py(), CountFilter.of(keys, n)
-    pairs = (keys << np.uint64(32) | np.uint64(part % 2**32)).view(np.int64)
+    often = n >= least
+    pairs = (keys[often] << np.uint64(32) | np.uint64(part % 2**32)).view(np.int64)
     return pa.table({"part": pa.array([part], pa.int32()), "top": pa.array([built.top], pa.int32()),
                      "bits": pa.array([built.bits.tobytes()], pa.binary()),
-                     "frequent": pa.array([pairs[n >= least]], pa.list_(pa.int64())),
-                     "n": pa.array([n[n >= least]], pa.list_(pa.int64()))})
+                     "frequent": pa.array([pairs], pa.list_(pa.int64())),
+                     "n": pa.array([n[often]], pa.list_(pa.int64()))})
 
 
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What the seen pairs add to each text's score. A part's filter comes before the questions to it."""
+    """What the seen pairs add to each text's score. A part's filter comes before the questions to it.
+
+    Texts that stand near each other share a row, so that more parts do not mean a row more for every text.
+    """
     held, held_part = None, None
     for batch in batches:
         part = batch.column("part").to_numpy()
@@ -160,7 +174,15 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = held.counts(run.column("keys").flatten().to_numpy().view(np.uint32).astype(np.uint64))
             rows, place = np.unique(run.column("rows").flatten().to_numpy()[n > 0], return_inverse=True)
             added = np.log10(1 + n * run.column("gain").flatten().to_numpy())[n > 0]
-            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(place, added, len(rows)))], names=["row", "added"])
+            near, bounds = _runs(rows // PART_ROWS)
+            lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(c)) for c in (rows, np.bincount(place, added, len(rows)))]
+            yield pa.RecordBatch.from_arrays([pa.array(near), *lists], names=["near", "rows", "added"])
+
+
+def _summed(answers: pa.Table) -> pa.Table:
+    """What all parts together add to each text of one stretch of texts."""
+    rows, place = np.unique(answers["rows"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+    return pa.table({"row": rows, "added": np.bincount(place, answers["added"].combine_chunks().flatten().to_numpy(), len(rows))})
 
 
 def _common(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
@@ -300,7 +322,8 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     questions = numbered.mapInArrow(ask, asked).union(rare.where("n > 0 and n_before > 0").mapInArrow(ask_rare, asked))
     by_pair = (filters.select("part", "top", "bits").unionByName(questions, allowMissingColumns=True)
                .repartition("part").sortWithinPartitions("part", F.col("bits").isNull())
-               .mapInArrow(_answers, "row long, added double").groupBy("row").agg(F.sum("added").alias("pair_score")))
+               .mapInArrow(_answers, "near long, rows array<long>, added array<double>")
+               .groupBy("near").applyInArrow(_summed, "row long, added double").withColumnRenamed("added", "pair_score"))
     scale = float(np.log10(total + 0.5 * (distinct + 1)))
     part = {name: F.coalesce(name, F.lit(0)) for name in ("n_rare", "rare_base", "rare_score", "pair_score")}
     return (scored.drop("rare").join(by_word, "row", "left").join(by_pair, "row", "left")
