@@ -12,7 +12,7 @@ from tests.helpers import assert_same_rows
 from tests.test_worked_cases import _feed_row
 from votecast.plans import intake_sql
 from votecast.plans.audits import column_role, predictor_roles
-from votecast.plans.award_chances import match_chances, win_chances
+from votecast.plans.award_chances import match_chances, season_leaders, win_chances
 from votecast.plans.formula_models import auc_by_season_span, hand_till_auc
 from votecast.plans.intake import import_side_tables, ingest_player_stats, latest_deliveries
 from votecast.plans.reports import count_by_round, repaired_names
@@ -117,6 +117,20 @@ def test_award_chances_equal_full_enumeration(spark):
     assert win_chances(probabilities.limit(0)).count() == 0
 
 
+def test_award_chances_keep_only_possible_winners(spark):
+    # Twelve teams of 6; everyone plays 8 matches against teams in turn.
+    rng = np.random.default_rng(11)
+    rows = [(100 * r + a, 10 * team + p, *rng.random(3).tolist()) for r in range(8) for a in range(6) for team in (a, 6 + (a + r) % 6) for p in range(6)]
+    probabilities = spark.createDataFrame(rows, "match_id long, player_id long, pred_1 double, pred_2 double, pred_3 double")
+    seasons = 1 << 12
+    kept = season_leaders(probabilities, seasons).toPandas()
+    # Stored draws would take 3 x 48 numbers a season, stored totals 72.
+    assert kept["total"].map(len).sum() / 2 < 33 * 2 * seasons
+    assert kept["expected_total"].sum() == pytest.approx(6 * 48) and (kept["season"].map(len) == 2 * kept["total"].map(len)).all()
+    got = win_chances(probabilities, seasons).toPandas()
+    assert len(got) == 72 and got["win_chance"].sum() >= 1 and got["expected_total"].sum() == pytest.approx(6 * 48)
+
+
 def test_match_chances_fit_together(spark):
     rng = np.random.default_rng(9)
     rows = [(m, p, *rng.dirichlet([8, 1, 1, 1]).tolist()) for m, n in enumerate((3, 4, 44, 2)) for p in range(n)]
