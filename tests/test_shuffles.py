@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.test_intake import feed
 from votecast.operators.variance import near_zero_variance, zero_variance
 from votecast.plans import features, formula_models, reports
-from votecast.sources.tables import read_current_feed, read_table
+from votecast.sources.tables import emptied_outside, read_current_feed, read_table
 
 
 @pytest.fixture
@@ -63,3 +65,14 @@ def test_value_counts_are_shuffled_once(spark, plan):
 def test_each_reviewed_name_is_compared_once(spark, small_dir, plan):
     found = reports.repaired_names(read_table(spark, small_dir, "reviewed_votes"), read_current_feed(spark, small_dir, [2021]))
     assert found.where("player_id is not null")._jdf.queryExecution().optimizedPlan().toString().count("levenshtein(") == 1
+
+
+def test_values_of_other_years_are_not_shuffled(spark, tmp_path):
+    """The latest delivery counts even if it moved the match to another year; only the years asked for keep their values."""
+    base = feed(spark, *[{"match_id": m, "match_date": datetime.date(year, 5, 1), "ingested_at": datetime.datetime(2022, 1, day), "venue": f"{year}"}
+                         for m, year, day in ((1, 2020, 1), (1, 2021, 2), (2, 2021, 1), (2, 2020, 2), (3, 2021, 1), (4, 2020, 1))])
+    base.write.parquet(str(tmp_path / "player_match_stats.parquet"))
+    got = read_current_feed(spark, str(tmp_path), [2021])
+    assert {(r.match_id, r.venue) for r in got.collect()} == {(1, "2021"), (3, "2021")}
+    sent = emptied_outside(base, F.year("match_date") == 2021).collect()
+    assert sorted((r.match_id, r.venue or "") for r in sent) == [(1, ""), (1, "2021"), (2, ""), (2, "2021"), (3, "2021"), (4, "")]
